@@ -34,6 +34,9 @@ def session_features(
 ) -> DataFrame:
     """One row per session with its eight features.
 
+    Sessions are keyed by (session_date, session_id): identifiers restart in
+    every daily run, so only the pair is unique across dates.
+
     The mean gap includes the idle time before the session's first request
     (the gap is measured per actor) unless settings.gap_scope is "session",
     which keeps only gaps between requests of the same session.  Distinct
@@ -45,8 +48,7 @@ def session_features(
     if settings.gap_scope == "session":
         gap = F.when(F.col("is_new_session") == 0, gap)
     flags = request_flags(sessionized)
-    agg = flags.groupBy(*extra_keys, "session_id").agg(
-        F.min("session_date").alias("session_date"),
+    agg = flags.groupBy(*extra_keys, "session_date", "session_id").agg(
         F.min("src_ip").alias("src_ip"),
         F.min("user_agent").alias("user_agent"),
         F.min("session_start_ts").alias("session_start_ts"),

@@ -31,9 +31,7 @@ def _checked_fields(lines: DataFrame) -> DataFrame:
         F.col("raw_line"), P.LINE_PATTERN, [P.LINE_GROUPS[k] for k in names]
     )
     fields = lines.select(
-        "source_file",
-        "line_no",
-        "raw_line",
+        "*",
         line_ok.alias("_line_ok"),
         *[v.alias("_" + k) for k, v in zip(names, values)],
     )
@@ -75,7 +73,9 @@ def _observed(checked: DataFrame, observation: Observation | None) -> DataFrame:
 
 
 def _event_columns(
-    checked: DataFrame, template_families: tuple[tuple[str, str], ...]
+    checked: DataFrame,
+    template_families: tuple[tuple[str, str], ...],
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed event columns from the raw fields of lines that passed every check."""
     split = P.split_target(F.col("_target"))
@@ -105,10 +105,11 @@ def _event_columns(
         kind.alias("asset_type"),
         P.is_robots_request(F.col("_path")).alias("is_robots_request"),
         P.line_fingerprint(F.col("raw_line")).alias("line_hash"),
+        *keep,
     )
 
 
-def _reject_columns(checked: DataFrame) -> DataFrame:
+def _reject_columns(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     code = F.col("error_code")
     message = (
         F.when(code == BAD_LINE, F.lit(P.BAD_LINE_MESSAGE))
@@ -125,6 +126,7 @@ def _reject_columns(checked: DataFrame) -> DataFrame:
         F.lit(ERROR_TYPE).alias("error_type"),
         message.alias("error_message"),
         P.line_fingerprint(F.col("raw_line")).alias("line_hash"),
+        *keep,
     )
 
 
@@ -142,14 +144,18 @@ def tag_lines(lines: DataFrame, observation: Observation | None = None) -> DataF
 def events(
     tagged: DataFrame,
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Parsed request events, one per passing line, repeats kept."""
-    return _event_columns(tagged.where(F.col("error_code").isNull()), template_families)
+    """Parsed request events, one per passing line, repeats kept.
+
+    `keep` names input columns to carry along, such as a routing date.
+    """
+    return _event_columns(tagged.where(F.col("error_code").isNull()), template_families, keep)
 
 
-def rejects(tagged: DataFrame) -> DataFrame:
+def rejects(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that failed parsing, with the first failed check and lineage."""
-    return _reject_columns(tagged.where(F.col("error_code").isNotNull()))
+    return _reject_columns(tagged.where(F.col("error_code").isNotNull()), keep)
 
 
 def parse_lines(
