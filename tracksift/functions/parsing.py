@@ -8,7 +8,7 @@ space the way the log format's definition does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One combined-format line: address, ident, user, [time], "request", status,
@@ -73,26 +73,38 @@ def extract(line: Column, pattern: str, group: int) -> Column:
 GROUP_SEPARATOR = "\u0001"
 
 
-def extract_groups(text: Column, pattern: str, groups: list[int]) -> tuple[Column, list[Column]]:
-    """Match `pattern` once and return (matched, [group values]).
+def with_groups(
+    df: DataFrame, text: str, pattern: str, groups: dict[str, int], matched: str
+) -> DataFrame:
+    """Match `pattern` once per row and add one column per named group.
 
     regexp_extract runs the whole match again for every group; rewriting the
     matched text into its groups joined by a separator and splitting that
-    costs one match for all of them.  `pattern` must match the whole text.
-    Text that contains the separator falls back to one regexp_extract per
-    group.  Group values are '' when a group did not take part.
+    costs one match for all of them.  The split array is its own column so
+    that it is computed once, not once per group.  `pattern` must match the
+    whole text.  Text that contains the separator falls back to one
+    regexp_extract per group.  A group that did not take part gives ''.
+    `matched` names the boolean column that says whether the text matched.
     """
-    template = GROUP_SEPARATOR.join(f"${g}" for g in groups)
-    parts = F.split(F.regexp_replace(text, pattern, template), GROUP_SEPARATOR, -1)
-    plain = ~text.contains(GROUP_SEPARATOR)
-    matched = F.when(plain, F.size(parts) == len(groups)).otherwise(text.rlike(pattern))
-    values = [
-        F.when(plain, F.coalesce(F.get(parts, i), F.lit(""))).otherwise(
-            F.regexp_extract(text, pattern, g)
-        )
-        for i, g in enumerate(groups)
-    ]
-    return matched, values
+    names = list(groups)
+    template = GROUP_SEPARATOR.join(f"${groups[n]}" for n in names)
+    col = F.col(text)
+    staged = df.select(
+        "*",
+        F.split(F.regexp_replace(col, pattern, template), GROUP_SEPARATOR, -1).alias("_parts"),
+        (~col.contains(GROUP_SEPARATOR)).alias("_plain"),
+    )
+    parts, plain = F.col("_parts"), F.col("_plain")
+    return staged.select(
+        *df.columns,
+        F.when(plain, F.size(parts) == len(names)).otherwise(col.rlike(pattern)).alias(matched),
+        *[
+            F.when(plain, F.coalesce(F.get(parts, i), F.lit("")))
+            .otherwise(F.regexp_extract(col, pattern, groups[n]))
+            .alias(n)
+            for i, n in enumerate(names)
+        ],
+    )
 
 
 def utc_date(ts: Column) -> Column:
@@ -139,37 +151,49 @@ def dash_to_null(value: Column) -> Column:
     return F.when(value != "-", value)
 
 
-def split_target(target: Column) -> dict[str, Column]:
-    """Path, query string and an ok flag for a request target.
+def with_split_target(df: DataFrame, target: str, prefix: str = "") -> DataFrame:
+    """Add path, query_string and target_ok columns for a request target.
 
     Follows a standard URL parser: the fragment goes from the first '#', the
     query is the text after the first remaining '?', a leading scheme and
     then a leading //authority are removed, and ';' parameters of the last
-    path segment are dropped.  An unbalanced '[' or ']' in the authority
-    makes the target unusable.
+    path segment are dropped; an empty path is '/'.  An unbalanced '[' or
+    ']' in the authority makes the target unusable (NULL path and query).
+    Intermediate values get their own projection so each is computed once.
     """
-    no_fragment = F.substring_index(target, "#", 1)
-    q_pos = F.instr(no_fragment, "?")
-    query = F.when(q_pos > 0, F.substring(no_fragment, q_pos + 1, F.length(no_fragment)))
-    query = F.when(query != "", query)
-    before_query = F.substring_index(no_fragment, "?", 1)
-    no_scheme = F.regexp_replace(before_query, r"^[A-Za-z][A-Za-z0-9+.\-]*:", "")
-    has_authority = no_scheme.startswith("//")
-    authority = F.regexp_extract(no_scheme, r"^//([^/]*)", 1)
-    unbalanced = has_authority & (
-        authority.contains("[") != authority.contains("]")
+    t = F.col(target)
+    no_fragment = F.substring_index(t, "#", 1)
+    step = df.select(
+        "*",
+        no_fragment.alias("_nf"),
+        F.instr(no_fragment, "?").alias("_qpos"),
+    )
+    step = step.select(
+        "*",
+        F.regexp_replace(
+            F.substring_index(F.col("_nf"), "?", 1), r"^[A-Za-z][A-Za-z0-9+.\-]*:", ""
+        ).alias("_ns"),
+    )
+    ns = F.col("_ns")
+    has_authority = ns.startswith("//")
+    authority = F.regexp_extract(ns, r"^//([^/]*)", 1)
+    step = step.select(
+        "*",
+        (~has_authority | (authority.contains("[") == authority.contains("]"))).alias("_ok"),
+        F.regexp_replace(
+            F.when(has_authority, F.regexp_replace(ns, r"^//[^/]*", "")).otherwise(ns),
+            r";[^/]*$",
+            "",
+        ).alias("_np"),
     )
-    rest = F.when(has_authority, F.regexp_replace(no_scheme, r"^//[^/]*", "")).otherwise(
-        no_scheme
+    ok, np_, qpos = F.col("_ok"), F.col("_np"), F.col("_qpos")
+    query = F.when(qpos > 0, F.substring(F.col("_nf"), qpos + 1, F.length(F.col("_nf"))))
+    return step.select(
+        *df.columns,
+        F.when(ok, F.when(np_ == "", F.lit("/")).otherwise(np_)).alias(prefix + "path"),
+        F.when(ok & (query != ""), query).alias(prefix + "query_string"),
+        ok.alias(prefix + "target_ok"),
     )
-    no_params = F.regexp_replace(rest, r";[^/]*$", "")
-    path = F.when(no_params == "", F.lit("/")).otherwise(no_params)
-    ok = ~unbalanced
-    return {
-        "path": F.when(ok, path),
-        "query_string": F.when(ok, query),
-        "ok": ok,
-    }
 
 
 def target_ok(target: Column) -> Column:
@@ -182,22 +206,24 @@ def target_ok(target: Column) -> Column:
     return authority.contains("[") == authority.contains("]")
 
 
-def path_template(path: Column, families: tuple[tuple[str, str], ...]) -> Column:
-    """Template of a path: identifier segments become {id}, families collapse.
+def with_path_template(
+    df: DataFrame, path: str, families: tuple[tuple[str, str], ...], out: str = "path_template"
+) -> DataFrame:
+    """Add the template of a path: identifier segments become {id}, families collapse.
 
     Leading and trailing slashes are stripped ('/' when nothing is left),
     empty inner segments are kept, and matching is case-sensitive.
     """
-    stripped = F.regexp_replace(path, r"^/+|/+$", "")
+    stripped = F.regexp_replace(F.col(path), r"^/+|/+$", "")
     generic = F.when(stripped == "", F.lit("/")).otherwise(
         F.concat(F.lit("/"), F.regexp_replace(stripped, ID_SEGMENT_PATTERN, "{id}"))
     )
-    result = generic
+    step = df.select("*", generic.alias("_generic"))
+    g = F.col("_generic")
+    result = g
     for prefix, placeholder in reversed(families):
-        result = F.when(generic.startswith(prefix), F.lit(prefix + placeholder)).otherwise(
-            result
-        )
-    return result
+        result = F.when(g.startswith(prefix), F.lit(prefix + placeholder)).otherwise(result)
+    return step.select(*df.columns, result.alias(out))
 
 
 def _any(col: Column, values: tuple[str, ...], how: str) -> Column:
@@ -211,8 +237,12 @@ def _any(col: Column, values: tuple[str, ...], how: str) -> Column:
 
 
 def asset_type(path: Column) -> Column:
-    """One of special, api, image, asset, js, css, font or html."""
-    low = F.lower(path)
+    """One of special, api, image, asset, js, css, font or html.
+
+    Expects the path already lower-cased, so the case of a path never
+    changes its class.
+    """
+    low = path
     return (
         F.when(low.isin(*ROBOTS_PATHS), F.lit("special"))
         .when(_any(low, API_PREFIXES, "prefix"), F.lit("api"))
@@ -226,9 +256,22 @@ def asset_type(path: Column) -> Column:
     )
 
 
+def with_asset_class(df: DataFrame, path: str) -> DataFrame:
+    """Add asset_type, is_asset and is_robots_request for a path column."""
+    step = df.select("*", F.lower(F.col(path)).alias("_low"))
+    kind = step.select("*", asset_type(F.col("_low")).alias("asset_type"))
+    return kind.select(
+        *df.columns,
+        is_asset_type(F.col("asset_type")).alias("is_asset"),
+        "asset_type",
+        (F.col("asset_type") == "special").alias("is_robots_request"),
+    )
+
+
 def is_asset_type(kind: Column) -> Column:
     return kind.isin(*ASSET_TYPES)
 
 
 def is_robots_request(path: Column) -> Column:
+    """True for robots.txt and sitemap.xml fetches, in any case."""
     return F.lower(path).isin(*ROBOTS_PATHS)

@@ -69,30 +69,20 @@ def split_target(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("error_code").isNull() | F.col("error_code").isin(parse.BAD_TARGET, parse.BAD_BYTES)
     )
     targets = requests.select(F.col("_target").alias("target")).distinct()
-    parts = P.split_target(F.col("target"))
-    return targets.select(
-        "target", parts["path"].alias("path"), parts["query_string"].alias("query_string"),
-        parts["ok"].alias("ok"),
-    )
+    return P.with_split_target(targets, "target").withColumnRenamed("target_ok", "ok")
 
 
 def path_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event path with its template."""
     w = whole_log(spark, data_dir)
     paths = w.events.select("path").distinct()
-    return paths.select("path", P.path_template(F.col("path"), w.settings.template_families).alias("path_template"))
+    return P.with_path_template(paths, "path", w.settings.template_families)
 
 
 def classify_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event path with its asset class and robots flag."""
     paths = whole_log(spark, data_dir).events.select("path").distinct()
-    kind = P.asset_type(F.col("path"))
-    return paths.select(
-        "path",
-        P.is_asset_type(kind).alias("is_asset"),
-        kind.alias("asset_type"),
-        P.is_robots_request(F.col("path")).alias("is_robots_request"),
-    )
+    return P.with_asset_class(paths, "path")
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,26 +26,15 @@ ERROR_TYPE = "ValueError"
 
 def _checked_fields(lines: DataFrame) -> DataFrame:
     """Raw fields of each line and the outcome of each check, in check order."""
-    names = list(P.LINE_GROUPS)
-    line_ok, values = P.extract_groups(
-        F.col("raw_line"), P.LINE_PATTERN, [P.LINE_GROUPS[k] for k in names]
+    fields = P.with_groups(
+        lines, "raw_line", P.LINE_PATTERN, {"_" + k: v for k, v in P.LINE_GROUPS.items()}, "_line_ok"
     )
-    fields = lines.select(
-        "*",
-        line_ok.alias("_line_ok"),
-        *[v.alias("_" + k) for k, v in zip(names, values)],
-    )
-    request = F.col("_request")
-    request_ok, (method, target, protocol) = P.extract_groups(
-        request, P.REQUEST_PATTERN, [1, 2, 3]
+    fields = P.with_groups(
+        fields, "_request", P.REQUEST_PATTERN, {"_method": 1, "_target": 2, "_protocol": 3}, "_request_ok"
     )
     checked = fields.select(
         "*",
         P.parse_log_time(F.col("_time_token")).alias("_event_time"),
-        request_ok.alias("_request_ok"),
-        method.alias("_method"),
-        target.alias("_target"),
-        protocol.alias("_protocol"),
         P.bytes_ok(F.col("_bytes")).alias("_bytes_ok"),
     )
     error_code = (
@@ -78,14 +67,10 @@ def _event_columns(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed event columns from the raw fields of lines that passed every check."""
-    split = P.split_target(F.col("_target"))
-    with_path = checked.select(
-        "*",
-        split["path"].alias("_path"),
-        split["query_string"].alias("_query"),
-    )
-    kind = P.asset_type(F.col("_path"))
-    return with_path.select(
+    staged = P.with_split_target(checked, "_target", prefix="_")
+    staged = P.with_path_template(staged, "_path", template_families, out="_template")
+    staged = P.with_asset_class(staged, "_path")
+    return staged.select(
         "source_file",
         "line_no",
         F.col("_event_time").alias("event_time"),
@@ -94,16 +79,16 @@ def _event_columns(
         F.col("_method").alias("method"),
         F.col("_target").alias("raw_path"),
         F.col("_path").alias("path"),
-        P.path_template(F.col("_path"), template_families).alias("path_template"),
-        F.col("_query").alias("query_string"),
+        F.col("_template").alias("path_template"),
+        F.col("_query_string").alias("query_string"),
         F.when(F.col("_protocol") != "", F.col("_protocol")).alias("protocol"),
         F.col("_status").try_cast("int").alias("status_code"),
         P.parse_bytes(F.col("_bytes")).alias("bytes_sent"),
         P.dash_to_null(F.col("_referer")).alias("referer"),
         P.dash_to_null(F.col("_user_agent")).alias("user_agent"),
-        P.is_asset_type(kind).alias("is_asset"),
-        kind.alias("asset_type"),
-        P.is_robots_request(F.col("_path")).alias("is_robots_request"),
+        "is_asset",
+        "asset_type",
+        "is_robots_request",
         P.line_fingerprint(F.col("raw_line")).alias("line_hash"),
         *keep,
     )
