@@ -462,3 +462,14 @@ def daily_summary_listing(
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def sessionize_carry_over(spark: SparkSession, data_dir: str, days_per_step: int = 1) -> DataFrame:
+    """Whole-log session features built one date at a time with carried state."""
+    from tracksift.plans.carry_over import CarryOverRun
+
+    w = whole_log(spark, data_dir)
+    events = w.stored_events
+    dates = sorted(str(r[0]) for r in events.select("event_date").distinct().collect())
+    run = CarryOverRun(spark, work_dir(spark, "sessionize_carry_over"), w.settings)
+    return run.run(events, dates, days_per_step)
