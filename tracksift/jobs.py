@@ -473,3 +473,30 @@ def sessionize_carry_over(spark: SparkSession, data_dir: str, days_per_step: int
     dates = sorted(str(r[0]) for r in events.select("event_date").distinct().collect())
     run = CarryOverRun(spark, work_dir(spark, "sessionize_carry_over"), w.settings)
     return run.run(events, dates, days_per_step)
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Route log files incrementally in arrival order, resuming without loss or repeats.
+
+    Runs the ingestion in three passes over the same storage: up to the
+    midpoint of the arrival period, the same pass again (as after a stop),
+    and up to the cutoff (default: the latest arrival).  Returns everything
+    ingested, as routed lines.
+    """
+    import datetime as _dt
+
+    from tracksift.plans.ingest import IncrementalIngest
+
+    tables = LogTables.load(spark, data_dir)
+    bounds = tables.log_files.agg(
+        F.min("received_at").alias("lo"), F.max("received_at").alias("hi")
+    ).collect()[0]
+    final = _dt.datetime.fromisoformat(cutoff) if cutoff else bounds.hi
+    final = final.replace(tzinfo=_dt.timezone.utc) if final.tzinfo is None else final
+    lo = bounds.lo.replace(tzinfo=_dt.timezone.utc) if bounds.lo.tzinfo is None else bounds.lo
+    middle = lo + (final - lo) / 2
+    ingest = IncrementalIngest(spark, work_dir(spark, "ingest_new_files"))
+    ingest.run(tables.access_lines, tables.log_files, middle)
+    ingest.run(tables.access_lines, tables.log_files, middle)
+    ingest.run(tables.access_lines, tables.log_files, final)
+    return ingest.result()

@@ -15,16 +15,16 @@ MESSAGES = {
 }
 
 
-def route_lines(lines: DataFrame) -> DataFrame:
+def route_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tag every line with its routing date or its rejection reason.
 
     Returns one row per input row: source_file, line_no, raw_line,
     raw_timestamp ('' without a token), dt (NULL for rejects) and error_type
-    (NULL for routed lines).  The date comes from the line alone, never from
-    the file that holds it.
+    (NULL for routed lines), plus any `keep` columns.  The date comes from
+    the line alone, never from the file that holds it.
     """
     token = P.time_token(F.col("raw_line"))
-    tagged = lines.select("source_file", "line_no", "raw_line", token.alias("raw_timestamp"))
+    tagged = lines.select("source_file", "line_no", "raw_line", *keep, token.alias("raw_timestamp"))
     ts = P.parse_log_time(F.col("raw_timestamp"))
     return tagged.select(
         "source_file",
@@ -35,6 +35,7 @@ def route_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("raw_timestamp") == "", F.lit(MISSING))
         .when(ts.isNull(), F.lit(UNREADABLE))
         .alias("error_type"),
+        *keep,
     )
 
 
