@@ -133,20 +133,24 @@ def read(
     return df.select(*schemas.names(ds.schema))
 
 
-def _present_dates(spark: SparkSession, layout: Layout, ds: Dataset, dates: list[str]) -> set[str]:
-    rows = read(spark, layout, ds, dates).select(ds.partition_col).distinct().collect()
-    return {str(r[0]) for r in rows}
-
-
 def replace_dates(
     spark: SparkSession, df: DataFrame, layout: Layout, ds: Dataset, dates: list[str]
 ) -> None:
     """Replace exactly `dates` of a partitioned dataset with the rows of `df`.
 
-    Rows of other dates in `df` are not written.  Dates that come out empty
-    are cleared.  Running the same write twice leaves the same data.
+    Each target date is first overwritten with an empty frame, which clears
+    it; the new rows then replace their dates by dynamic partition
+    overwrite.  Rows of other dates in `df` are not written, dates that come
+    out empty stay cleared, and running the same write twice leaves the same
+    data.  A run stopped between the two steps leaves those dates empty
+    (never stale), and its rerun fills them.
     """
     col = ds.partition_col
+    data_cols = T.StructType([f for f in ds.schema.fields if f.name != col])
+    for d in sorted(set(dates)):
+        empty(spark, data_cols).write.mode("overwrite").format(ds.fmt).save(
+            f"{layout.path(ds)}/{col}={d}"
+        )
     out = df.where(F.col(col).isin([F.lit(d).cast("date") for d in dates])).select(
         *schemas.names(ds.schema)
     )
@@ -158,15 +162,6 @@ def replace_dates(
         .format(ds.fmt)
         .save(layout.path(ds))
     )
-    missing = sorted(set(dates) - _present_dates(spark, layout, ds, dates))
-    data_cols = [f for f in ds.schema.fields if f.name != col]
-    for d in missing:
-        (
-            empty(spark, T.StructType(data_cols))
-            .write.mode("overwrite")
-            .format(ds.fmt)
-            .save(f"{layout.path(ds)}/{col}={d}")
-        )
 
 
 def replace_all(df: DataFrame, layout: Layout, ds: Dataset) -> None:
