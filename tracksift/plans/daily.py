@@ -55,8 +55,10 @@ def _in(col: str, dates: list[str]) -> Column:
 
 def prepare_raw_partitions(spark: SparkSession, lines: DataFrame, layout: Layout) -> None:
     """Route every log line to its UTC date and rebuild the raw datasets:
-    routed lines partitioned by dt, rejected lines unpartitioned."""
-    tagged = routing.route_lines(spread(lines))
+    routed lines partitioned by dt, rejected lines unpartitioned.  The
+    routing tags are checkpointed so the lines are read and routed once for
+    both writes."""
+    tagged = materialize(routing.route_lines(spread(lines)))
     replace_all(routing.routed(tagged), layout, D.RAW_LOGS)
     replace_all(routing.rejected(tagged).hint("rebalance"), layout, D.QUARANTINED_RAW_LINES)
 
