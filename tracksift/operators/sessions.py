@@ -64,6 +64,8 @@ def sessionize(
     timeout = settings.session_timeout_seconds
     width = settings.bucket_seconds
     keys = ["_actor", *extra_keys]
+    # The bucket leads the partition keys so sorts start on a plain number.
+    bucket_keys = ["_b", *keys]
 
     ev = events.select(
         "*",
@@ -74,7 +76,7 @@ def sessionize(
     # Number events inside each (actor, bucket) and attach the bucket's
     # count and time extent; the bucket table below is the first row of each
     # bucket, so both branches share one exchange of the events.
-    in_bucket = Window.partitionBy(*keys, "_b")
+    in_bucket = Window.partitionBy(*bucket_keys)
     ordered = in_bucket.orderBy(*ORDER_COLUMNS)
     numbered = ev.select(
         "*",
@@ -116,15 +118,22 @@ def sessionize(
         F.max("_last_t").over(by_session).alias("_sess_end"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # Session-level values are computed once per bucket, not per event.
+    buckets = buckets.select(
+        "*",
+        session_id(F.col("_actor.src_ip"), F.col("_actor.user_agent"), F.col("_seq")).alias("_sid"),
+        F.timestamp_seconds(F.col("_sess_start")).alias("_start_ts"),
+        F.timestamp_seconds(F.col("_sess_end")).alias("_end_ts"),
+    )
 
     joined = numbered.drop("_n", "_first_t", "_last_t").join(
-        buckets, on=[*keys, "_b"], how="inner"
+        buckets, on=bucket_keys, how="inner"
     )
 
     prev_t = F.coalesce(F.col("_local_prev"), F.col("_prev_last_t"))
     first_in_bucket = F.col("_local_prev").isNull()
     is_new = F.when(first_in_bucket, F.col("_starts")).otherwise(F.lit(0))
-    start_ts = F.timestamp_seconds(F.col("_sess_start"))
+    start_ts = F.col("_start_ts")
     out = joined.select(
         *[c for c in events.columns],
         F.timestamp_seconds(prev_t).alias("prev_event_time"),
@@ -132,11 +141,11 @@ def sessionize(
         is_new.cast("int").alias("is_new_session"),
         F.col("_seq").alias("session_sequence"),
         (F.col("_offset") + F.col("_rn")).cast("int").alias("event_order_in_session"),
-        session_id(F.col("src_ip"), F.col("user_agent"), F.col("_seq")).alias("session_id"),
+        F.col("_sid").alias("session_id"),
         utc_date(start_ts).alias("session_date"),
         F.col("_sess_n").cast("bigint").alias("session_event_count"),
         start_ts.alias("session_start_ts"),
-        F.timestamp_seconds(F.col("_sess_end")).alias("session_end_ts"),
+        F.col("_end_ts").alias("session_end_ts"),
         (F.col("_sess_end") - F.col("_sess_start")).cast("bigint").alias("session_duration_sec"),
     )
     return out
