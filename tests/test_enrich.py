@@ -11,6 +11,7 @@ LOOKUP_SCHEMA = "client string, hostname string, alias_list string, address_list
 
 
 def test_clean_lookup(spark):
+    # A made-up reverse-DNS export with padded, unresolved and missing names.
     rows = [
         ("1.1.1.1", " b.example ", "[]", "['1.1.1.1']", None),
         ("1.1.1.1", "a.example\t", "[]", "['1.1.1.1']", None),
@@ -26,6 +27,7 @@ def test_clean_lookup(spark):
     assert out == {"1.1.1.1": "a.example\t", "6.6.6.6": "UPPER.Example"}
 
 
+# Made-up hostnames around one listed domain.
 @pytest.mark.parametrize(
     "host,expected",
     [

@@ -189,3 +189,24 @@ def test_session_invariants(whole):
         F.min("event_order_in_session").alias("lo"), F.max("event_order_in_session").alias("hi"),
         F.count("*").alias("n"))
     assert orders.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
+
+
+def test_gap_histogram_buckets(spark):
+    from tracksift.operators import traffic
+
+    # Made-up requests of one human and one crawler.
+    ev = events_df(spark, [
+        ("2026-01-01 10:00:00", "1.1.1.1", "UA", "/a", None, 200, False),
+        ("2026-01-01 10:00:00", "1.1.1.1", "UA", "/a", None, 200, False),
+        ("2026-01-01 10:00:01", "1.1.1.1", "UA", "/a", None, 200, False),
+        ("2026-01-01 10:00:04", "1.1.1.1", "UA", "/a", None, 200, False),
+        ("2026-01-01 10:30:04", "1.1.1.1", "UA", "/a", None, 200, False),
+        ("2026-01-01 10:00:00", "2.2.2.2", "FindlyBot", "/a", None, 200, False),
+        ("2026-01-01 10:00:08", "2.2.2.2", "FindlyBot", "/a", None, 200, False),
+    ])
+    rows = traffic.session_gap_histogram(sessions.sessionize(ev), ["findlybot"]).collect()
+    got = sorted((r.is_known_bot_ua, r.gap_from_sec, r.gap_to_sec, r.gaps) for r in rows)
+    assert got == [(False, 0, 0, 1), (False, 1, 1, 1), (False, 2, 3, 1), (False, 1024, 2047, 1),
+                   (True, 8, 15, 1)]
+    human = sorted((r.gap_from_sec, r.cumulative_share) for r in rows if not r.is_known_bot_ua)
+    assert human[-1][1] == pytest.approx(1.0) and human[0][1] == pytest.approx(0.25)

@@ -500,3 +500,9 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = No
     ingest.run(tables.access_lines, tables.log_files, middle)
     ingest.run(tables.access_lines, tables.log_files, final)
     return ingest.result()
+
+
+def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power-of-two histogram of request gaps per actor, bots apart, for tuning the timeout."""
+    w = whole_log(spark, data_dir)
+    return traffic.session_gap_histogram(w.sessionized, w.bot_agents)

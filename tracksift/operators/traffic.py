@@ -145,3 +145,34 @@ def midnight_crossing_sessions(sessionized: DataFrame) -> DataFrame:
         F.min("session_end_ts").alias("session_end_ts"),
     )
     return agg
+
+
+def session_gap_histogram(sessionized: DataFrame, bot_agents: list[str]) -> DataFrame:
+    """Distribution of gaps between consecutive requests of an actor.
+
+    Gaps fall into power-of-two buckets ([0, 0], [1, 1], [2, 3], [4, 7], ...),
+    split by whether the agent is a known bot, with each bucket's share of
+    that class's gaps and the running share.  It shows where the session
+    timeout cuts the gap distribution, for tuning it from the data.  The
+    bucket is the gap's binary length, so bucket edges are exact.  The
+    shares are windows over at most a few dozen bucket rows per class.
+    """
+    gap = F.col("gap_from_prev_request_sec")
+    bits = F.when(gap <= 0, F.lit(0)).otherwise(F.length(F.conv(gap.cast("string"), 10, 2)))
+    gaps = sessionized.where(gap.isNotNull()).select(
+        bits.alias("_bits"),
+        known_bot_agent(F.col("user_agent"), bot_agents).alias("is_known_bot_ua"),
+    )
+    counts = gaps.groupBy("_bits", "is_known_bot_ua").agg(F.count(F.lit(1)).alias("gaps"))
+    per_class = Window.partitionBy("is_known_bot_ua")
+    running = per_class.orderBy("_bits").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.col("_bits") == 0, F.lit(0)).otherwise(F.pow(F.lit(2.0), F.col("_bits") - 1))
+    end = F.when(F.col("_bits") == 0, F.lit(0)).otherwise(F.pow(F.lit(2.0), F.col("_bits")) - 1)
+    return counts.select(
+        start.cast("bigint").alias("gap_from_sec"),
+        end.cast("bigint").alias("gap_to_sec"),
+        "is_known_bot_ua",
+        "gaps",
+        (F.col("gaps") / F.sum("gaps").over(per_class)).alias("share"),
+        (F.sum("gaps").over(running) / F.sum("gaps").over(per_class)).alias("cumulative_share"),
+    )

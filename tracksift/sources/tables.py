@@ -39,7 +39,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     the input.  Files are read whole (wholetext) only to number their lines;
     the explode keeps each line a separate row.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value")
     )
     lines = files.select(

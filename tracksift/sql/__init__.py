@@ -52,6 +52,7 @@ REFERENCE_FILES = {
     "dq_risk_metrics": "daily_risk_metrics",
     "top_quarantine_errors": "top_reject_types",
     "session_drilldown": "top_session_first_requests",
+    "session_gap_histogram": "request_gap_histogram",
 }
 
 
