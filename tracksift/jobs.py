@@ -323,10 +323,19 @@ def model_based_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily runs over written datasets ---------------------------------------------
 
 
-def _runner(spark: SparkSession, data_dir: str, purpose: str, settings: Settings = Settings()) -> DailyRunner:
+def _runner(
+    spark: SparkSession, data_dir: str, purpose: str, dates: list[str], settings: Settings = Settings()
+) -> DailyRunner:
+    """A runner over a fresh layout whose routed lines cover `dates` and the day before each."""
+    import datetime as _dt
+
     tables = LogTables.load(spark, data_dir)
     layout = Layout(work_dir(spark, purpose))
-    prepare_raw_partitions(spark, tables.access_lines, layout)
+    needed = sorted(
+        set(dates)
+        | {(_dt.date.fromisoformat(d) - _dt.timedelta(days=1)).isoformat() for d in dates}
+    )
+    prepare_raw_partitions(spark, tables.access_lines, layout, needed)
     return DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures, settings)
 
 
@@ -340,43 +349,43 @@ def _through(runner: DailyRunner, stage: str, dates: list[str]) -> None:
 
 def parse_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Parse one date's routed lines; events and rejects are written."""
-    r = _runner(spark, data_dir, "parse_day")
+    r = _runner(spark, data_dir, "parse_day", [date])
     _through(r, "parse", [date])
     return read(spark, r.layout, D.NORMALIZED_EVENTS, [date])
 
 
 def sessionize_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "sessionize_day")
+    r = _runner(spark, data_dir, "sessionize_day", [date])
     _through(r, "sessionize", [date])
     return read(spark, r.layout, D.SESSIONIZED_EVENTS, [date])
 
 
 def session_features_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "session_features_day")
+    r = _runner(spark, data_dir, "session_features_day", [date])
     _through(r, "features", [date])
     return read(spark, r.layout, D.SESSION_FEATURES, [date])
 
 
 def enrich_sessions_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "enrich_sessions_day")
+    r = _runner(spark, data_dir, "enrich_sessions_day", [date])
     _through(r, "enrich", [date])
     return read(spark, r.layout, D.SESSION_FEATURES_ENRICHED, [date])
 
 
 def detect_sessions_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "detect_sessions_day")
+    r = _runner(spark, data_dir, "detect_sessions_day", [date])
     _through(r, "detect", [date])
     return read(spark, r.layout, D.SUSPICIOUS_SESSIONS, [date])
 
 
 def abuse_summary_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "abuse_summary_day")
+    r = _runner(spark, data_dir, "abuse_summary_day", [date])
     _through(r, "abuse_summary", [date])
     return read(spark, r.layout, D.DAILY_ABUSE_SUMMARY, [date])
 
 
 def parse_failure_summary_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    r = _runner(spark, data_dir, "parse_failure_summary_day")
+    r = _runner(spark, data_dir, "parse_failure_summary_day", [date])
     r.parse([date])
     r.parse_failure_summary([date])
     return read(spark, r.layout, D.PARSE_FAILURE_SUMMARY, [date])
@@ -384,28 +393,28 @@ def parse_failure_summary_day(spark: SparkSession, data_dir: str, date: str = DE
 
 def daily_run(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Every daily stage for one date plus the audit; returns the scored sessions."""
-    r = _runner(spark, data_dir, "daily_run")
+    r = _runner(spark, data_dir, "daily_run", [date])
     r.run([date])
     return r.scored([date])
 
 
 def audit_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """The run manifest of one date: status, timing, verdict and metrics."""
-    r = _runner(spark, data_dir, "audit_day")
+    r = _runner(spark, data_dir, "audit_day", [date])
     r.run([date])
     return read(spark, r.layout, D.MANIFESTS, [date])
 
 
 def run_metrics(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """All 33 quality metrics of one date's run in one row."""
-    r = _runner(spark, data_dir, "run_metrics")
+    r = _runner(spark, data_dir, "run_metrics", [date])
     r.run([date])
     return r.metrics([date])
 
 
 def validate_run(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """The verdict on one date's run: pass or fail with error and warning messages."""
-    r = _runner(spark, data_dir, "validate_run")
+    r = _runner(spark, data_dir, "validate_run", [date])
     r.run([date])
     return quality.validate(r.metrics([date])).select(
         "process_date", "dq_passed", "validation_errors", "validation_warnings"
@@ -417,7 +426,7 @@ def backfill_range(
 ) -> DataFrame:
     """The daily job for every date of an inclusive range, in one plan per stage."""
     dates = date_range(start, end)
-    r = _runner(spark, data_dir, "backfill_range")
+    r = _runner(spark, data_dir, "backfill_range", dates)
     r.run(dates)
     return r.scored(dates)
 
@@ -445,7 +454,7 @@ def sample_day(
     spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, n: int = 100_000
 ) -> DataFrame:
     """The first n events of one date in time order, for a small local run."""
-    r = _runner(spark, data_dir, "sample_day")
+    r = _runner(spark, data_dir, "sample_day", [date])
     r.parse([date])
     events = read(spark, r.layout, D.NORMALIZED_EVENTS, [date])
     return events.orderBy("event_time", "line_hash", "source_file", "line_no").limit(n)
@@ -456,7 +465,7 @@ def daily_summary_listing(
 ) -> DataFrame:
     """The first n daily abuse summaries of a backfilled range, by date."""
     dates = date_range(start, end)
-    r = _runner(spark, data_dir, "daily_summary_listing")
+    r = _runner(spark, data_dir, "daily_summary_listing", dates)
     r.run(dates)
     return reports.first_by_date(read(spark, r.layout, D.DAILY_ABUSE_SUMMARY, dates), n)
 

@@ -53,13 +53,19 @@ def _in(col: str, dates: list[str]) -> Column:
     return F.col(col).isin([F.lit(d).cast("date") for d in dates])
 
 
-def prepare_raw_partitions(spark: SparkSession, lines: DataFrame, layout: Layout) -> None:
+def prepare_raw_partitions(
+    spark: SparkSession, lines: DataFrame, layout: Layout, dates: list[str] | None = None
+) -> None:
     """Route every log line to its UTC date and rebuild the raw datasets:
     routed lines partitioned by dt, rejected lines unpartitioned.  The
     routing tags are checkpointed so the lines are read and routed once for
-    both writes."""
+    both writes.  With `dates`, only those routed partitions are written
+    (every line is still routed, since its date is known only after)."""
     tagged = materialize(routing.route_lines(spread(lines)))
-    replace_all(routing.routed(tagged), layout, D.RAW_LOGS)
+    routed = routing.routed(tagged)
+    if dates is not None:
+        routed = routed.where(_in("dt", dates))
+    replace_all(routed, layout, D.RAW_LOGS)
     replace_all(routing.rejected(tagged).hint("rebalance"), layout, D.QUARANTINED_RAW_LINES)
 
 
