@@ -57,11 +57,12 @@ def prepare_raw_partitions(
     spark: SparkSession, lines: DataFrame, layout: Layout, dates: list[str] | None = None
 ) -> None:
     """Route every log line to its UTC date and rebuild the raw datasets:
-    routed lines partitioned by dt, rejected lines unpartitioned.  The
-    routing tags are checkpointed so the lines are read and routed once for
-    both writes.  With `dates`, only those routed partitions are written
-    (every line is still routed, since its date is known only after)."""
-    tagged = materialize(routing.route_lines(spread(lines)))
+    routed lines partitioned by dt, rejected lines unpartitioned.  Routing
+    is one light regex per line, so each write scans and routes the lines
+    itself; checkpointing the tags would write every line once more.  With
+    `dates`, only those routed partitions are written (every line is still
+    routed, since its date is known only after)."""
+    tagged = routing.route_lines(spread(lines))
     routed = routing.routed(tagged)
     if dates is not None:
         routed = routed.where(_in("dt", dates))
