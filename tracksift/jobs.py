@@ -515,3 +515,14 @@ def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-of-two histogram of request gaps per actor, bots apart, for tuning the timeout."""
     w = whole_log(spark, data_dir)
     return traffic.session_gap_histogram(w.sessionized, w.bot_agents)
+
+
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions each rule flags at 0.5x to 1.5x its threshold, to tune thresholds per site."""
+    w = whole_log(spark, data_dir)
+    return reports.rule_threshold_sweep(w.scored, w.settings.thresholds)
+
+
+def actor_user_agent_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose user agent changes across a day's sessions."""
+    return traffic.actor_user_agent_churn(whole_log(spark, data_dir).scored)

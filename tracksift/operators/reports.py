@@ -214,3 +214,42 @@ __all__ = [
     "top_quarantine_errors",
     "top_suspicious_sessions",
 ]
+
+
+SWEEP_FACTORS = (0.5, 0.75, 1.0, 1.25, 1.5)
+
+
+def rule_threshold_sweep(scored: DataFrame, thresholds=None, factors=SWEEP_FACTORS) -> DataFrame:
+    """How many sessions each rule would flag at scaled thresholds.
+
+    For every rule and factor, the threshold is the configured one times
+    the factor, and the count is of sessions whose feature fires at it (a
+    NULL feature never fires).  One aggregate computes every count, so the
+    sweep costs one pass over the sessions whatever the number of factors.
+    """
+    from tracksift.config import Thresholds
+    from tracksift.operators.rules import Rule, default_rules
+
+    base = default_rules(thresholds or Thresholds())
+    aggs, rows = [], []
+    for i, rule in enumerate(base):
+        for j, factor in enumerate(factors):
+            scaled = Rule(rule.reason, rule.feature, rule.op, rule.threshold * factor)
+            name = f"c{i}_{j}"
+            aggs.append(F.count_if(scaled.fires()).alias(name))
+            rows.append(
+                F.struct(
+                    F.lit(i).alias("rule_order"),
+                    F.lit(rule.reason).alias("rule"),
+                    F.lit(float(factor)).alias("factor"),
+                    F.lit(float(rule.threshold * factor)).alias("threshold"),
+                    F.col(name).alias("sessions_flagged"),
+                    (F.col(name) / F.col("_total")).alias("share_flagged"),
+                )
+            )
+    wide = scored.agg(F.count(F.lit(1)).alias("_total"), *aggs)
+    return (
+        wide.select(F.inline(F.array(*rows)))
+        .orderBy("rule_order", "factor")
+        .drop("rule_order")
+    )

@@ -176,3 +176,21 @@ def session_gap_histogram(sessionized: DataFrame, bot_agents: list[str]) -> Data
         (F.col("gaps") / F.sum("gaps").over(per_class)).alias("share"),
         (F.sum("gaps").over(running) / F.sum("gaps").over(per_class)).alias("cumulative_share"),
     )
+
+
+def actor_user_agent_churn(scored: DataFrame, min_agents: int = 2) -> DataFrame:
+    """Addresses that show several user agents across one day's sessions.
+
+    Rotating agents is a common sign of evasive scrapers, while a shared
+    NAT address shows the same pattern for benign reasons; the flagged
+    counts and the known-bot context help tell them apart.  A NULL agent
+    counts as one agent.
+    """
+    agg = scored.groupBy("session_date", "src_ip").agg(
+        F.count_distinct(F.struct("user_agent")).alias("distinct_agents"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("risk_band") != "benign").alias("flagged_sessions"),
+        F.count_if(F.col("context_tag") == "known_bot_candidate").alias("known_bot_sessions"),
+        F.max("rule_score").cast("int").alias("max_rule_score"),
+    )
+    return agg.where(F.col("distinct_agents") >= min_agents)

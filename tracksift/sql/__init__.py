@@ -53,6 +53,8 @@ REFERENCE_FILES = {
     "top_quarantine_errors": "top_reject_types",
     "session_drilldown": "top_session_first_requests",
     "session_gap_histogram": "request_gap_histogram",
+    "rule_threshold_sweep": "rule_threshold_counts",
+    "actor_user_agent_churn": "agent_churn_by_address",
 }
 
 
