@@ -23,7 +23,6 @@ from tracksift.operators import (
     quality,
     reports,
     routing,
-    rules,
     summaries,
     traffic,
 )

@@ -22,7 +22,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift import schemas
 from tracksift.config import Settings
 from tracksift.operators import enrich, features, parse, quality, routing, rules, sessions, summaries
 from tracksift.sources import datasets as D
@@ -378,4 +377,4 @@ def run_metrics(spark: SparkSession, layout: Layout, dates: list[str]) -> DataFr
     )
 
 
-__all__ = ["DailyRunner", "date_range", "prepare_raw_partitions", "run_metrics", "schemas"]
+__all__ = ["DailyRunner", "date_range", "prepare_raw_partitions", "run_metrics"]
