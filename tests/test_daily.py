@@ -131,3 +131,19 @@ def test_checks_fire_on_corrupted_metrics(spark):
     assert "flagged_ratio > 0.9" in v.validation_warnings and "benign_rows == 0" in v.validation_warnings
     assert len(quality.run_checks()) == 29
     assert sum(c.severity == "error" for c in quality.run_checks()) == 24
+
+
+def test_failed_stage_stops_later_stages_and_writes_manifest(spark, tables):
+    from tracksift.config import Settings
+
+    layout = Layout(tempfile.mkdtemp(prefix="tracksift-fail-"))
+    prepare_raw_partitions(spark, tables.access_lines, layout)
+    # A signature limit below the list size makes the enrichment stage fail.
+    r = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures, Settings(max_signatures=1))
+    outcome = r.run([DAY])
+    assert outcome.status == "failed" and outcome.failed_stage == "enrich"
+    assert read(spark, layout, D.SESSION_FEATURES, [DAY]).count() > 0
+    assert read(spark, layout, D.SESSION_FEATURES_ENRICHED, [DAY]).count() == 0
+    assert read(spark, layout, D.SUSPICIOUS_SESSIONS, [DAY]).count() == 0
+    m = read(spark, layout, D.MANIFESTS, [DAY]).collect()[0]
+    assert m.status == "failed" and m.error_message.startswith("enrich failed")
