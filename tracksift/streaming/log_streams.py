@@ -9,10 +9,11 @@ outputs are exactly-once.
 Sessions cannot be finalized by a watermark here: files arrive up to days
 late, and a late request can join, split or merge sessions and renumber an
 actor's later sessions.  So the stream keeps every parsed event in a store
-partitioned by a hash bucket of the actor, and after each batch recomputes
-the sessions of the buckets the batch touched, replacing those buckets of
-the session table.  The work per batch is bounded by the touched buckets,
-and the session table always holds each session's latest version.
+partitioned by a hash bucket of the actor, and after each batch sessionizes
+again the full history of the actors the batch touched, keeps every other
+actor's sessions, and replaces the touched buckets of the session table.
+The work per batch is bounded by the history of the active actors, and the
+session table always holds each session's latest version.
 """
 
 from __future__ import annotations
@@ -115,14 +116,32 @@ class LogStream:
         )
         if not touched:
             return
-        store = spark.read.schema(
-            T.StructType(schemas.EVENTS.fields + [T.StructField("bucket", T.IntegerType())])
-        ).parquet(self.path("store")).where(F.col("bucket").isin(touched)).drop("bucket")
-        feats = features.session_features(sessions.sessionize(store, self.settings), self.settings)
-        feats = feats.withColumn("bucket", actor_bucket(self.buckets))
+        actor = sessions.actor_key()
+        touched_actors = new.select(actor.alias("_actor")).distinct()
+        store = (
+            spark.read.schema(
+                T.StructType(schemas.EVENTS.fields + [T.StructField("bucket", T.IntegerType())])
+            )
+            .parquet(self.path("store"))
+            .where(F.col("bucket").isin(touched))
+            .drop("bucket")
+        )
+        # Only actors with new events can have changed sessions; their whole
+        # history is sessionized again, every other actor's rows are kept.
+        store = store.join(touched_actors, actor == F.col("_actor"), "left_semi")
+        fresh = features.session_features(sessions.sessionize(store, self.settings), self.settings)
         feat_schema = T.StructType(
             schemas.SESSION_FEATURES.fields + [T.StructField("bucket", T.IntegerType())]
         )
+        current = _read(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
+        kept = current.join(touched_actors, actor == F.col("_actor"), "left_anti").drop("bucket")
+        # The new bucket contents are staged first: the session table cannot
+        # be overwritten while the same plan still reads it.
+        staging = self.path("staging/sessions")
+        kept.unionByName(fresh).withColumn("bucket", actor_bucket(self.buckets)).write.mode(
+            "overwrite"
+        ).parquet(staging)
+        feats = spark.read.schema(feat_schema).parquet(staging)
         _replace_buckets(feats, self.path("sessions"), touched, feat_schema)
         if self.host_lookup is not None and self.bot_signatures is not None:
             current = _read(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
