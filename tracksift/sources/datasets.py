@@ -133,24 +133,36 @@ def read(
     return df.select(*schemas.names(ds.schema))
 
 
+def _exists(spark: SparkSession, layout: Layout, ds: Dataset) -> bool:
+    """Whether the dataset has been written before (its folder exists)."""
+    try:
+        spark.read.schema(ds.schema).format(ds.fmt).load(layout.path(ds))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+    return True
+
+
 def replace_dates(
     spark: SparkSession, df: DataFrame, layout: Layout, ds: Dataset, dates: list[str]
 ) -> None:
     """Replace exactly `dates` of a partitioned dataset with the rows of `df`.
 
-    Each target date is first overwritten with an empty frame, which clears
-    it; the new rows then replace their dates by dynamic partition
-    overwrite.  Rows of other dates in `df` are not written, dates that come
+    Each target date of an existing dataset is first overwritten with an
+    empty frame, which clears it; the new rows then replace their dates by
+    dynamic partition overwrite.  Rows of other dates in `df` are not written, dates that come
     out empty stay cleared, and running the same write twice leaves the same
     data.  A run stopped between the two steps leaves those dates empty
     (never stale), and its rerun fills them.
     """
     col = ds.partition_col
     data_cols = T.StructType([f for f in ds.schema.fields if f.name != col])
-    for d in sorted(set(dates)):
-        empty(spark, data_cols).write.mode("overwrite").format(ds.fmt).save(
-            f"{layout.path(ds)}/{col}={d}"
-        )
+    if _exists(spark, layout, ds):
+        for d in sorted(set(dates)):
+            empty(spark, data_cols).write.mode("overwrite").format(ds.fmt).save(
+                f"{layout.path(ds)}/{col}={d}"
+            )
     out = df.where(F.col(col).isin([F.lit(d).cast("date") for d in dates])).select(
         *schemas.names(ds.schema)
     )
