@@ -44,3 +44,28 @@ def test_parse_filter_stays_above_the_checks(spark, sf001):
     assert "CollectMetrics" in plan
     filters = [line for line in plan.splitlines() if line.startswith("Condition")]
     assert all("regexp_replace" not in f and "RLIKE" not in f for f in filters)
+
+
+def test_date_reads_prune_partitions(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tracksift.sources import datasets as D
+    from tracksift.sources.datasets import Layout, read, replace_dates
+
+    layout = Layout(tempfile.mkdtemp(prefix="tracksift-prune-"))
+    rows = spark.createDataFrame(
+        [("2026-03-01", "ValueError", 1), ("2026-03-02", "ValueError", 2)],
+        "process_date string, error_type string, error_count bigint",
+    ).withColumn("process_date", F.col("process_date").cast("date"))
+    replace_dates(spark, rows, layout, D.PARSE_FAILURE_SUMMARY, ["2026-03-01", "2026-03-02"])
+    plan = plan_of(read(spark, layout, D.PARSE_FAILURE_SUMMARY, ["2026-03-02"]))
+    scan = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "2026-03-02" in scan[0]
+
+
+def test_log_scan_reads_only_the_line_columns(spark, sf001):
+    plan = plan_of(jobs.parse_access_log(spark, sf001))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas == ["ReadSchema: struct<source_file:string,line_no:bigint,raw_line:string>"]
