@@ -41,3 +41,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if base is None:
         raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
     return f"{base.rstrip('/')}/tracksift/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to shared storage as Parquet and read it back.
+
+    Later branches then read only the columns they need, and a lost executor
+    never forces a recompute from the raw input.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
