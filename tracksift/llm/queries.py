@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.llm import quality_rules, source_mix, url_filter
+from tracksift.llm import packing, quality_rules, source_mix, token_files, url_filter
+from tracksift.llm.tokens import tokenizer_path
+from tracksift.sources.storage import work_dir
 
 URL_RULES = [
     url_filter.UrlRule("org/", "allow"),
@@ -39,3 +41,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources at their target weights takes."""
     return source_mix.mix_shares(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to coded files in key order and check them by reading them back."""
+    path = work_dir(spark, "token-files")
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    token_files.write_token_files(documents, tokenizer_path(), path, end_id=2)
+    return token_files.read_token_files(spark, path, digest=True).select(
+        F.col("doc_key").alias("doc_id"), "start", "n_tokens", F.col("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack(documents, tokenizer_path(), end_id=0).withColumnRenamed("row_id", "doc_id")
