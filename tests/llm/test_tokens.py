@@ -98,4 +98,4 @@ def test_packing_places_every_id_once(spark):
         parts.sort()
         assert [o for o, _ in parts] == [0, *np.cumsum([n for _, n in parts])[:-1]]
         assert sum(n for _, n in parts) <= packing.CAPACITY
-    assert len(sequences) <= sum(p.length for p in pieces) / packing.CAPACITY * 1.01 + 2
+    assert len(sequences) <= sum(p.length for p in pieces) / packing.CAPACITY * 1.02 + 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.llm import packing, quality_rules, source_mix, token_files, url_filter
+from tracksift.llm import near_duplicates, packing, quality_rules, source_mix, token_files, url_filter
 from tracksift.llm.tokens import tokenizer_path
 from tracksift.sources.storage import work_dir
 
@@ -57,3 +57,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack(documents, tokenizer_path(), end_id=0).withColumnRenamed("row_id", "doc_id")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates by 4-word shingles, and whether it is the one to keep."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(documents, shingle_words=4).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+    )
