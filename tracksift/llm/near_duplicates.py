@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BAND_ROWS = 6
 BLOCK = 64
+MARKED_ROWS = 1 << 18
 LAST_KEY = (1 << 63) - 1
 
 
@@ -185,7 +186,7 @@ def near_duplicates(
         ), "near-dealt",
     )
     members = store(
-        source.join(dealt, ["doc_key", "text_hash"]).select("node", "loose", "block", "blocks", "text").mapInArrow(
+        _only_marked(source, dealt).join(dealt, ["doc_key", "text_hash"]).select("node", "loose", "block", "blocks", "text").mapInArrow(
             _load_sets(shingle_words), "node long, loose long, block int, blocks int, sketch binary, shingles binary"
         ), "near-members",
     )
@@ -199,6 +200,27 @@ def near_duplicates(
     )
 
 
+def _hash_slot() -> tuple:
+    """Which of MARKED_ROWS rows, and which of its 64 bits, a text's key falls on."""
+    hashed = F.xxhash64("doc_key", "text_hash")
+    return F.pmod(hashed, F.lit(MARKED_ROWS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+
+
+def _only_marked(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows that `wanted` doesn't name before their texts are shuffled.
+
+    The marks are bits in a table of at most MARKED_ROWS rows, whatever the data's
+    size; rows that share a bit by chance pass, and the join after this drops them.
+    """
+    row, bit = _hash_slot()
+    marks = wanted.groupBy(row.alias("mark_row")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks")
+    )
+    return source.withColumn("mark_row", row).join(F.broadcast(marks), "mark_row").where(
+        F.getbit("marks", bit) == 1
+    ).drop("mark_row", "marks")
+
+
 def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The input rows, with one row of each group of near-duplicates: that with the smallest key."""
     firsts = near_duplicates(documents, key, text, **options).where(F.col(key) == F.col("component_id"))

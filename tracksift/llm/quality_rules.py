@@ -154,9 +154,11 @@ def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
 
 def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The packed input rows with their measures and the rules they break."""
-    return with_measures(df, text).withColumn("failed_rules", failed_rules(rules))
+    # A column that depends on the task keeps later filters above this projection;
+    # pushed below, they would repeat every measure's expression inside the others.
+    return with_measures(df, text).withColumns({"failed_rules": failed_rules(rules), "task": F.spark_partition_id()})
 
 
 def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The input rows, unchanged, whose text breaks no rule."""
-    return judge(df, text, rules).where(F.size("failed_rules") == 0).select("row.*")
+    return judge(df, text, rules).where((F.size("failed_rules") == 0) & (F.col("task") >= 0)).select("row.*")

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.llm import near_duplicates, packing, quality_rules, source_mix, token_files, url_filter
+from tracksift.llm import (
+    language_quality,
+    near_duplicates,
+    packing,
+    quality_rules,
+    source_mix,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from tracksift.llm.tokens import tokenizer_path
-from tracksift.sources.storage import work_dir
+from tracksift.sources.storage import store, work_dir
 
 URL_RULES = [
     url_filter.UrlRule("org/", "allow"),
@@ -65,3 +75,37 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents, shingle_words=4).select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
     )
+
+
+def labels_to_learn_from(labels: DataFrame) -> DataFrame:
+    """Labels but for a fifth, by a hash of the key, that is held out to measure accuracy."""
+    return labels.where(~_held_out())
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a network trained on the labels that are not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_on_labels(documents, labels_to_learn_from(_table(spark, data_dir, "labels")))
+    return toxicity.score_texts(documents, model).select("row.doc_id", "score").select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, on a grid of 1/64."""
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, "vec_id", "vector", 20).withColumnRenamed("id", "vec_id")
+
+
+def language_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the texts labelled good, and whether it is kept."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = store(documents.join(good, "doc_id"), "trusted-texts")
+    return language_quality.judge(documents, trusted).select("row.doc_id", "row.lang", "perplexity", "limit", "kept")
