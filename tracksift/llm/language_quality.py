@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,14 +103,14 @@ def train(trusted: DataFrame, text: str = "text") -> np.ndarray | None:
 
 def perplexities(documents: DataFrame, model: np.ndarray | None, text: str = "text") -> DataFrame:
     """The input rows packed as `row`, with the perplexity of their whole text per character."""
-    packed = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    packed = documents.select(F.struct("*").alias("row"))
     shared = documents.sparkSession.sparkContext.broadcast(model)  # 32 MB, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, table = byte_classes(), shared.value
         for batch in batches:
             found = []
-            for value in batch.column("text"):
+            for value in pc.struct_field(batch.column("row"), text):
                 codes = _codes(value.as_py(), classes) if table is not None else ()
                 found.append(float(np.exp(-table[codes].mean(dtype=np.float64))) if len(codes) else None)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.float64())], ["row", "perplexity"])

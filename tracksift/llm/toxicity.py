@@ -23,16 +23,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracksift.llm.tokens import slices
+
 MOST_LABELLED = 2000
 WINDOW = 32
 STRIDE = 16
 TABLE_BITS = 19
 TABLE = 1 << TABLE_BITS
 HIDDEN = 6
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -272,16 +275,17 @@ def train_on_labels(
 
 def score_texts(documents: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
     """The input rows packed as `row`, with the toxicity of their whole text as `score`."""
-    packed = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    packed = documents.select(F.struct("*").alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            scores = np.zeros(len(texts)) if model is None else model.score(texts)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
+            texts = pc.struct_field(batch.column("row"), text)
+            for a, b in slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), 2_000_000):
+                part = texts.slice(a, b - a).to_pylist()
+                scores = np.zeros(len(part)) if model is None else model.score(part)
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(a, b - a), pa.array(scores)], ["row", "score"])
 
-    schema = packed.select("row").schema.add("score", "double")
-    return packed.mapInArrow(run, schema)
+    return packed.mapInArrow(run, packed.select("row").schema.add("score", "double"))
 
 
 def keep_civil(documents: DataFrame, model: ToxicityModel | None, text: str = "text", most: float = 0.5) -> DataFrame:
