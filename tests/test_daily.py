@@ -134,12 +134,11 @@ def test_checks_fire_on_corrupted_metrics(spark):
 
 
 def test_failed_stage_stops_later_stages_and_writes_manifest(spark, tables):
-    from tracksift.config import Settings
-
     layout = Layout(tempfile.mkdtemp(prefix="tracksift-fail-"))
     prepare_raw_partitions(spark, tables.access_lines, layout)
-    # A signature limit below the list size makes the enrichment stage fail.
-    r = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures, Settings(max_signatures=1))
+    # Signatures that can't be read make the enrichment stage fail.
+    unreadable = tables.bot_signatures.withColumn("pattern", F.raise_error(F.lit("unreadable")).cast("string"))
+    r = DailyRunner(spark, layout, tables.host_lookup, unreadable)
     outcome = r.run([DAY])
     assert outcome.status == "failed" and outcome.failed_stage == "enrich"
     assert read(spark, layout, D.SESSION_FEATURES, [DAY]).count() > 0
@@ -147,3 +146,5 @@ def test_failed_stage_stops_later_stages_and_writes_manifest(spark, tables):
     assert read(spark, layout, D.SUSPICIOUS_SESSIONS, [DAY]).count() == 0
     m = read(spark, layout, D.MANIFESTS, [DAY]).collect()[0]
     assert m.status == "failed" and m.error_message.startswith("enrich failed")
+    with pytest.raises(RuntimeError, match="enrich failed"):
+        outcome.require_success()

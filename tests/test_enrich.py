@@ -69,8 +69,10 @@ def test_enrichment_keeps_grain(spark):
     assert out["s3"].is_known_bot_domain and not out["s3"].is_known_bot_ua
 
 
-def test_signature_list_size_is_checked(spark):
-    sigs = spark.createDataFrame([("agent", f"p{i}", None) for i in range(5)], "kind string, pattern string, added_at timestamp")
-    assert enrich.signature_patterns(sigs, "agent", 5) == [f"p{i}" for i in range(5)]
-    with pytest.raises(ValueError):
-        enrich.signature_patterns(sigs, "agent", 4)
+def test_long_signature_lists(spark):
+    words = [f"bot{i}x" for i in range(20_000)]
+    names = [f"host{i}.example" for i in range(20_000)]
+    rows = [("A Bot19999X/1", "a.HOST7.example"), ("bot20000x", "ahost7.example"), (None, None), ("x", "host19999.example")]
+    df = spark.createDataFrame(rows, "agent string, host string")
+    found = df.select(enrich.known_bot_agent(df.agent, words), enrich.known_bot_domain(df.host, names)).collect()
+    assert [tuple(r) for r in found] == [(True, True), (False, False), (False, False), (False, True)]

@@ -53,8 +53,6 @@ class Settings:
         spread a very busy actor over more tasks.
     gap_scope: "actor" keeps the idle time before a session in its mean gap;
         "session" uses only gaps between requests of the same session.
-    max_signatures: upper bound on the bot signature list, which is read to
-        the driver to build match expressions.
     """
 
     session_timeout_seconds: int = 1800
@@ -63,7 +61,6 @@ class Settings:
     risk_bands: RiskBands = field(default_factory=RiskBands)
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES
     gap_scope: str = "actor"
-    max_signatures: int = 10_000
 
     def __post_init__(self) -> None:
         if self.session_timeout_seconds <= 0:

@@ -393,28 +393,28 @@ def parse_failure_summary_day(spark: SparkSession, data_dir: str, date: str = DE
 def daily_run(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Every daily stage for one date plus the audit; returns the scored sessions."""
     r = _runner(spark, data_dir, "daily_run", [date])
-    r.run([date])
+    r.run([date]).require_success()
     return r.scored([date])
 
 
 def audit_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """The run manifest of one date: status, timing, verdict and metrics."""
     r = _runner(spark, data_dir, "audit_day", [date])
-    r.run([date])
+    r.run([date]).require_success()
     return read(spark, r.layout, D.MANIFESTS, [date])
 
 
 def run_metrics(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """All 33 quality metrics of one date's run in one row."""
     r = _runner(spark, data_dir, "run_metrics", [date])
-    r.run([date])
+    r.run([date]).require_success()
     return r.metrics([date])
 
 
 def validate_run(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """The verdict on one date's run: pass or fail with error and warning messages."""
     r = _runner(spark, data_dir, "validate_run", [date])
-    r.run([date])
+    r.run([date]).require_success()
     return quality.validate(r.metrics([date])).select(
         "process_date", "dq_passed", "validation_errors", "validation_warnings"
     )
@@ -426,7 +426,7 @@ def backfill_range(
     """The daily job for every date of an inclusive range, in one plan per stage."""
     dates = date_range(start, end)
     r = _runner(spark, data_dir, "backfill_range", dates)
-    r.run(dates)
+    r.run(dates).require_success()
     return r.scored(dates)
 
 
@@ -443,9 +443,9 @@ def replay_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) ->
         spark, layout, tables.host_lookup, tables.bot_signatures,
         Settings(session_timeout_seconds=600, bucket_seconds=60),
     )
-    stale.run([date])
+    stale.run([date]).require_success()
     fresh = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures)
-    fresh.run([date])
+    fresh.run([date]).require_success()
     return fresh.scored([date])
 
 
@@ -465,7 +465,7 @@ def daily_summary_listing(
     """The first n daily abuse summaries of a backfilled range, by date."""
     dates = date_range(start, end)
     r = _runner(spark, data_dir, "daily_summary_listing", dates)
-    r.run(dates)
+    r.run(dates).require_success()
     return reports.first_by_date(read(spark, r.layout, D.DAILY_ABUSE_SUMMARY, dates), n)
 
 
@@ -497,11 +497,13 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = No
 
     tables = LogTables.load(spark, data_dir)
     bounds = tables.log_files.agg(
-        F.min("received_at").alias("lo"), F.max("received_at").alias("hi")
+        F.unix_micros(F.min("received_at")).alias("lo"), F.unix_micros(F.max("received_at")).alias("hi")
     ).collect()[0]
-    final = _dt.datetime.fromisoformat(cutoff) if cutoff else bounds.hi
+    # Read as numbers, so that the driver's own time zone plays no part.
+    at = lambda micros: _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+    final = _dt.datetime.fromisoformat(cutoff) if cutoff else at(bounds.hi)
     final = final.replace(tzinfo=_dt.timezone.utc) if final.tzinfo is None else final
-    lo = bounds.lo.replace(tzinfo=_dt.timezone.utc) if bounds.lo.tzinfo is None else bounds.lo
+    lo = at(bounds.lo)
     middle = lo + (final - lo) / 2
     ingest = IncrementalIngest(spark, work_dir(spark, "ingest_new_files"))
     ingest.run(tables.access_lines, tables.log_files, middle)

@@ -29,25 +29,29 @@ def clean_hostname_lookup(lookup: DataFrame) -> DataFrame:
     return usable.groupBy("src_ip").agg(F.min("hostname").alias("hostname"))
 
 
-def signature_patterns(signatures: DataFrame, kind: str, max_rows: int) -> list[str]:
-    """Lower-cased patterns of one kind, read to the driver with a size check.
-
-    The signature list is a small curated table; reading more than
-    `max_rows` rows is refused rather than risking the driver.
-    """
+def signature_patterns(signatures: DataFrame, kind: str) -> list[str]:
+    """Lower-cased patterns of one kind: a curated list that doesn't grow with traffic."""
     rows = (
         signatures.where(F.col("kind") == kind)
         .select(F.lower(F.col("pattern")).alias("p"))
         .where(F.col("p").isNotNull() & (F.col("p") != ""))
         .distinct()
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} '{kind}' signatures; raise max_signatures")
     return sorted(r["p"] for r in rows)
 
 
+def _any_pattern(value: Column, patterns: list[str], fits) -> Column:
+    """Whether fits(lower-cased value, pattern) holds for a listed pattern; NULL values give false.
+
+    The patterns are one constant array, so the plan's size doesn't depend on
+    their number.
+    """
+    listed = F.split(F.lit("\0".join(patterns)), "\0")
+    found = F.transform(F.array(F.lower(value)), lambda low: F.exists(listed, lambda p: fits(low, p)))
+    return F.coalesce(F.element_at(found, 1), F.lit(False))
+
+
 # Characters that may not precede a matched domain suffix.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -61,25 +65,18 @@ def known_bot_domain(hostname: Column, domains: list[str]) -> Column:
     """
     if not domains:
         return F.lit(False)
-    low = F.lower(hostname)
-    cond = F.lit(False)
-    for d in domains:
-        boundary = (F.length(low) == len(d)) | ~F.substring(
-            low, F.length(low) - F.lit(len(d)), F.lit(1)
-        ).rlike("^" + WORD_CHAR + "$")
-        cond = cond | (low.endswith(d) & boundary)
-    return F.coalesce(cond, F.lit(False))
+    def ends_with(low: Column, domain: Column) -> Column:
+        before = F.length(low) - F.length(domain)
+        return low.endswith(domain) & ((before == 0) | ~F.substring(low, before, F.lit(1)).rlike("^" + WORD_CHAR + "$"))
+
+    return _any_pattern(hostname, domains, ends_with)
 
 
 def known_bot_agent(user_agent: Column, patterns: list[str]) -> Column:
     """Agent contains a listed pattern, case ignored; NULL agents give false."""
     if not patterns:
         return F.lit(False)
-    low = F.lower(user_agent)
-    cond = F.lit(False)
-    for p in patterns:
-        cond = cond | low.contains(p)
-    return F.coalesce(cond, F.lit(False))
+    return _any_pattern(user_agent, patterns, lambda low, p: low.contains(p))
 
 
 def enrich_sessions(

@@ -78,6 +78,11 @@ class RunOutcome:
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
     completed_at: dt.datetime | None = None
 
+    def require_success(self) -> None:
+        """Raise with the failed stage's message; the manifest is written by then."""
+        if self.status != "success":
+            raise RuntimeError(self.error_message)
+
 
 class DailyRunner:
     """Runs the daily stages for a set of dates over one dataset layout."""
@@ -164,12 +169,11 @@ class DailyRunner:
 
     def enrich(self, dates: list[str]) -> None:
         feats = read(self.spark, self.layout, D.SESSION_FEATURES, dates)
-        m = self.settings.max_signatures
         out = enrich.enrich_sessions(
             feats,
             enrich.clean_hostname_lookup(self.host_lookup),
-            enrich.signature_patterns(self.bot_signatures, "domain", m),
-            enrich.signature_patterns(self.bot_signatures, "agent", m),
+            enrich.signature_patterns(self.bot_signatures, "domain"),
+            enrich.signature_patterns(self.bot_signatures, "agent"),
         )
         replace_dates(self.spark, out, self.layout, D.SESSION_FEATURES_ENRICHED, dates)
 

@@ -63,15 +63,11 @@ class WholeLog:
 
     @cached_property
     def bot_domains(self) -> list[str]:
-        return enrich.signature_patterns(
-            self.tables.bot_signatures, "domain", self.settings.max_signatures
-        )
+        return enrich.signature_patterns(self.tables.bot_signatures, "domain")
 
     @cached_property
     def bot_agents(self) -> list[str]:
-        return enrich.signature_patterns(
-            self.tables.bot_signatures, "agent", self.settings.max_signatures
-        )
+        return enrich.signature_patterns(self.tables.bot_signatures, "agent")
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -145,13 +145,12 @@ class LogStream:
         _replace_buckets(feats, self.path("sessions"), touched, feat_schema)
         if self.host_lookup is not None and self.bot_signatures is not None:
             current = _read(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
-            m = self.settings.max_signatures
             scored = rules.score_sessions(
                 enrich.enrich_sessions(
                     current.drop("bucket"),
                     enrich.clean_hostname_lookup(self.host_lookup),
-                    enrich.signature_patterns(self.bot_signatures, "domain", m),
-                    enrich.signature_patterns(self.bot_signatures, "agent", m),
+                    enrich.signature_patterns(self.bot_signatures, "domain"),
+                    enrich.signature_patterns(self.bot_signatures, "agent"),
                 ),
                 self.settings.thresholds,
                 self.settings.risk_bands,
