@@ -170,3 +170,11 @@ def test_matches_brute_force_on_tables(spark, data_root, folder):
         got = s_events[key]
         for col, want in ev.items():
             assert got[col] == want, (key, col, got[col], want)
+
+
+def test_parameters_stay_where_the_scheme_has_none(spark):
+    from tracksift.functions.parsing import with_split_target
+
+    want = {"h.example:443;x": "443;x", "HTTP://h/a;x": "/a", "git://h/a;x": "/a;x", "/a;x/b;y": "/a;x/b", "a;http:x": "a"}
+    df = with_split_target(spark.createDataFrame([(t,) for t in want], "target string"), "target")
+    assert {r.target: r.path for r in df.collect()} == want

@@ -151,13 +151,19 @@ def dash_to_null(value: Column) -> Column:
     return F.when(value != "-", value)
 
 
+# Schemes whose last path segment may carry ';' parameters.
+PARAMETER_SCHEMES = (
+    "ftp", "hdl", "prospero", "http", "imap", "https", "shttp", "rtsp", "rtsps", "rtspu", "sip", "sips", "mms", "sftp", "tel",
+)
+
+
 def with_split_target(df: DataFrame, target: str, prefix: str = "") -> DataFrame:
     """Add path, query_string and target_ok columns for a request target.
 
     Follows a standard URL parser: the fragment goes from the first '#', the
     query is the text after the first remaining '?', a leading scheme and
     then a leading //authority are removed, and ';' parameters of the last
-    path segment are dropped; an empty path is '/'.  An unbalanced '[' or
+    path segment are dropped unless the scheme has none; an empty path is '/'.  An unbalanced '[' or
     ']' in the authority makes the target unusable (NULL path and query).
     Intermediate values get their own projection so each is computed once.
     """
@@ -177,14 +183,15 @@ def with_split_target(df: DataFrame, target: str, prefix: str = "") -> DataFrame
     ns = F.col("_ns")
     has_authority = ns.startswith("//")
     authority = F.regexp_extract(ns, r"^//([^/]*)", 1)
+    rest = F.when(has_authority, F.regexp_replace(ns, r"^//[^/]*", "")).otherwise(ns)
+    has_parameters = (F.col("_ns") == F.substring_index("_nf", "?", 1)) | F.col("_nf").rlike(
+        "(?i)^(" + "|".join(PARAMETER_SCHEMES) + "):"
+    )
     step = step.select(
         "*",
         (~has_authority | (authority.contains("[") == authority.contains("]"))).alias("_ok"),
-        F.regexp_replace(
-            F.when(has_authority, F.regexp_replace(ns, r"^//[^/]*", "")).otherwise(ns),
-            r";[^/]*$",
-            "",
-        ).alias("_np"),
+        F.when(rest.contains(";") & has_parameters, F.regexp_replace(rest, r";[^/]*$", ""))
+        .otherwise(rest).alias("_np"),
     )
     ok, np_, qpos = F.col("_ok"), F.col("_np"), F.col("_qpos")
     query = F.when(qpos > 0, F.substring(F.col("_nf"), qpos + 1, F.length(F.col("_nf"))))

@@ -153,6 +153,12 @@ def bot_traffic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.bot_traffic_share_daily(whole_log(spark, data_dir).scored)
 
 
+def hourly_flagged_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When automated traffic peaks: flagged sessions' share of each hour's requests."""
+    w = whole_log(spark, data_dir)
+    return traffic.hourly_flagged_share(w.sessionized, w.scored)
+
+
 def actor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.actor_daily_activity(whole_log(spark, data_dir).scored)
 

@@ -107,6 +107,21 @@ def bot_traffic_share_daily(scored: DataFrame) -> DataFrame:
     return agg.withColumn("request_share", F.col("requests").cast("double") / day_total)
 
 
+def hourly_flagged_share(sessionized: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per UTC hour, the share of requests that belong to flagged sessions.
+
+    Requests are summed per session and hour before the join.
+    """
+    per_hour = sessionized.groupBy("session_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    bands = scored.select("session_id", (F.col("risk_band") != "benign").alias("is_flagged"))
+    return per_hour.join(bands, "session_id").groupBy("hour").agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.when(F.col("is_flagged"), F.col("n")).otherwise(0)).alias("flagged_requests"),
+    ).withColumn("flagged_share", F.col("flagged_requests") / F.col("requests"))
+
+
 def actor_daily_activity(scored: DataFrame) -> DataFrame:
     """Per actor and date: sessions, requests, flagged sessions, top score."""
     return scored.groupBy("session_date", "src_ip", "user_agent").agg(

@@ -32,6 +32,7 @@ REFERENCE_FILES = {
     "template_error_hotspots": "template_errors",
     "robots_fetchers": "robots_fetchers",
     "bot_traffic_share_daily": "daily_traffic_share",
+    "hourly_flagged_share": "hourly_flagged_requests",
     "actor_daily_activity": "actor_daily_activity",
     "repeat_offender_ips": "repeat_offender_addresses",
     "daily_risk_counts": "daily_risk_counts",

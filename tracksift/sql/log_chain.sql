@@ -30,7 +30,10 @@ split3 AS (
     SELECT *,
         NOT starts_with(ns, '//')
             OR contains(regexp_extract(ns, '^//([^/]*)', 1), '[') = contains(regexp_extract(ns, '^//([^/]*)', 1), ']') AS target_ok,
-        regexp_replace(CASE WHEN starts_with(ns, '//') THEN regexp_replace(ns, '^//[^/]*', '') ELSE ns END, ';[^/]*$', '') AS np
+        regexp_replace(CASE WHEN starts_with(ns, '//') THEN regexp_replace(ns, '^//[^/]*', '') ELSE ns END,
+            CASE WHEN ns = split_part(nf, '?', 1) OR regexp_matches(nf,
+                '(?i)^(ftp|hdl|prospero|http|imap|https|shttp|rtsp|rtsps|rtspu|sip|sips|mms|sftp|tel):')
+            THEN ';[^/]*$' ELSE '$' END, '') AS np
     FROM split2
 ),
 tagged AS (
