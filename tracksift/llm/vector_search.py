@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 SEGMENTS = (1, 4, 16)
 QUERIES_AT_ONCE = 8192
-CANDIDATES_AT_ONCE = 2048
+QUERY_BLOCK = 1024
+#: Components of all pairs compared at a time, even if every pair survives: 32 MB an array.
+COMPONENTS_AT_ONCE = 1 << 22
 #: Sums below this are exact in double precision.
 EXACT = 1 << 53
 
@@ -70,6 +72,7 @@ class _Best:
 
 def _search(ids: np.ndarray, queries: np.ndarray, k: int):
     levels = [summaries(queries, s) for s in SEGMENTS]
+    step = max(1, COMPONENTS_AT_ONCE // (min(len(ids), QUERY_BLOCK) * queries.shape[1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _Best(len(ids), k)
@@ -78,10 +81,10 @@ def _search(ids: np.ndarray, queries: np.ndarray, k: int):
             own_ids, vectors = batch.column("id").to_numpy(), flat.reshape(len(batch), -1)
             if vectors.shape[1] != queries.shape[1]:
                 raise ValueError("vectors differ in length")
-            for a in range(0, len(vectors), CANDIDATES_AT_ONCE):
-                part, part_ids = vectors[a:a + CANDIDATES_AT_ONCE], own_ids[a:a + CANDIDATES_AT_ONCE]
-                for b in range(0, len(ids), CANDIDATES_AT_ONCE):
-                    block = slice(b, b + CANDIDATES_AT_ONCE)
+            for a in range(0, len(vectors), step):
+                part, part_ids = vectors[a:a + step], own_ids[a:a + step]
+                for b in range(0, len(ids), QUERY_BLOCK):
+                    block = slice(b, b + QUERY_BLOCK)
                     q = c = None
                     for level, own in zip(levels, (summaries(part, s) for s in SEGMENTS)):
                         # Rounding in the bound must not rule out an equal score.
