@@ -23,18 +23,36 @@ def same(a, b):
 
 def test_ingest_resumes_without_loss_or_repeats(spark, data_root):
     t = LogTables.load(spark, os.path.join(data_root, "sf0.001"))
-    ing = IncrementalIngest(spark, tempfile.mkdtemp(prefix="tracksift-ingest-"), batch_seconds=6 * 3600)
+    root = tempfile.mkdtemp(prefix="tracksift-ingest-")
     mid = dt.datetime(2026, 3, 5, 7, 30, tzinfo=dt.timezone.utc)
-    ing.run(t.access_lines, t.log_files, mid, max_windows=3)
-    ing.run(t.access_lines, t.log_files, mid)
-    ing.run(t.access_lines, t.log_files, mid)
-    partial = ing.result()
-    expected_partial = routing.route_lines(t.access_lines).join(
-        t.log_files.where(F.col("received_at") <= F.lit(mid)).select("source_file"), "source_file", "left_semi")
-    assert same(partial, expected_partial)
-    ing.run(t.access_lines, t.log_files)
-    expected = routing.route_lines(t.access_lines).join(t.log_files.select("source_file"), "source_file", "left_semi")
-    assert same(ing.result(), expected)
+    expected = routing.route_lines(t.access_lines)
+    arrived = t.log_files.where(F.col("received_at") <= F.lit(mid)).select("source_file")
+
+    # A run that stops after writing its lines, before it is marked done.
+    stopped = IncrementalIngest(spark, root)
+    stopped.write_lines(t.access_lines, stopped.take_files(t.log_files, mid))
+    assert stopped.result().count() == 0
+
+    IncrementalIngest(spark, root).run(t.access_lines, t.log_files, mid)
+    IncrementalIngest(spark, root).run(t.access_lines, t.log_files, mid)
+    assert same(IncrementalIngest(spark, root).result(), expected.join(arrived, "source_file", "left_semi"))
+    IncrementalIngest(spark, root).run(t.access_lines, t.log_files)
+    assert same(IncrementalIngest(spark, root).result(),
+                expected.join(t.log_files.select("source_file"), "source_file", "left_semi"))
+
+
+def test_ingest_takes_a_file_that_lands_later_in_the_same_hour(spark):
+    # Made-up lines of two files that arrive minutes apart; the list names the first one twice.
+    line = '10.1.1.1 - - [05/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "-"'
+    lines = spark.createDataFrame([("a", 1, line), ("b", 1, line), ("b", 2, "no time"), ("unlisted", 1, line)],
+                                  "source_file string, line_no bigint, raw_line string")
+    first, later = dt.datetime(2026, 3, 5, 11, 5), dt.datetime(2026, 3, 5, 11, 40)
+    files = lambda *rows: spark.createDataFrame(list(rows), "source_file string, received_at timestamp")
+    ingest = IncrementalIngest(spark, tempfile.mkdtemp(prefix="tracksift-ingest-"))
+    ingest.run(lines, files(("a", first), ("a", first), (None, first)))
+    ingest.run(lines, files(("a", first), ("a", first), ("b", later)))
+    got = sorted((r.source_file, r.line_no, r.error_type) for r in ingest.result().collect())
+    assert got == [("a", 1, None), ("b", 1, None), ("b", 2, "timestamp_missing")]
 
 
 def test_carry_over_equals_whole_log(spark, data_root):
@@ -44,7 +62,6 @@ def test_carry_over_equals_whole_log(spark, data_root):
     root = tempfile.mkdtemp(prefix="tracksift-carry-")
     first = CarryOverRun(spark, root).run(events, dates[:3])
     assert first.count() > 0
-    resumed = CarryOverRun(spark, root).run(events, dates)
+    # The restart takes two dates at a time where the first run took one.
+    resumed = CarryOverRun(spark, root).run(events, dates, 2)
     assert same(resumed, w.features)
-    two_days = CarryOverRun(spark, tempfile.mkdtemp(prefix="tracksift-carry-")).run(events, dates, 2)
-    assert same(two_days, w.features)

@@ -12,10 +12,10 @@ from tracksift.functions import parsing as P
 from tracksift.operators import parse, routing
 from tracksift.sources.tables import LogTables
 
-# A made-up well-formed line for the tests.
+# A well-formed line, made up for the tests.
 GOOD = (
-    '31.56.96.51 - - [22/Jan/2019:03:56:16 +0330] "GET /image/60844/productModel/200x200 HTTP/1.1" '
-    '200 5667 "https://www.example.com/m/filter/b113" "Mozilla/5.0 (Linux; Android 6.0)" "-"'
+    '10.7.0.42 - - [09/Mar/2026:23:41:05 -0200] "GET /images/7731/front/large HTTP/2.0" '
+    '206 81920 "https://shop.example/m/product/lamp" "Reader/3.1 (Tablet; X11)" "edge-2"'
 )
 
 
@@ -29,17 +29,17 @@ def test_parse_success(spark):
     ev = parse.parse_lines(lines_df(spark, [GOOD])).collect()
     assert len(ev) == 1
     e = ev[0]
-    assert e.src_ip == "31.56.96.51" and e.method == "GET" and e.status_code == 200
-    assert e.path == "/image/60844/productModel/200x200"
-    assert e.path_template == "/image/{id}/productModel/200x200"
+    assert e.src_ip == "10.7.0.42" and e.method == "GET" and e.status_code == 206 and e.bytes_sent == 81920
+    assert e.path == "/images/7731/front/large"
+    assert e.path_template == "/images/{id}/front/large"
     assert e.is_asset and e.asset_type == "image"
-    assert str(e.event_time) == "2019-01-22 00:26:16" and str(e.event_date) == "2019-01-22"
-    assert e.referer == "https://www.example.com/m/filter/b113" and e.protocol == "HTTP/1.1"
+    assert str(e.event_time) == "2026-03-10 01:41:05" and str(e.event_date) == "2026-03-10"
+    assert e.referer == "https://shop.example/m/product/lamp" and e.protocol == "HTTP/2.0"
 
 
 def test_parse_failure_binary_request(spark):
     # A made-up line whose request is escaped TLS handshake bytes.
-    raw = '1.2.3.4 - - [22/Jan/2019:03:56:16 +0330] "\\x16\\x03\\x01" 400 0 "-" "-" "-"'
+    raw = '1.2.3.4 - - [05/Mar/2026:11:20:30 +0100] "\\x16\\x03\\x02\\x9f" 400 166 "-" "-" "-"'
     tagged = parse.tag_lines(lines_df(spark, [raw]))
     rej = parse.rejects(tagged).collect()
     assert len(rej) == 1
@@ -69,7 +69,7 @@ def test_parse_failure_binary_request(spark):
     ],
 )
 def test_target_edge_cases(spark, target, path, query, template_, kind):
-    raw = f'1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET {target} HTTP/1.1" 200 1 "-" "ua"'
+    raw = f'1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET {target} HTTP/1.1" 200 1 "-" "ua"'
     ev = parse.parse_lines(lines_df(spark, [raw])).collect()
     assert len(ev) == 1
     e = ev[0]
@@ -78,7 +78,7 @@ def test_target_edge_cases(spark, target, path, query, template_, kind):
 
 
 def test_bad_target_quarantined(spark):
-    raw = '1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET http://[bad/x HTTP/1.1" 200 1 "-" "ua"'
+    raw = '1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET http://[bad/x HTTP/1.1" 200 1 "-" "ua"'
     rej = parse.rejects(parse.tag_lines(lines_df(spark, [raw]))).collect()
     assert [r.error_code for r in rej] == ["bad_target"]
 
@@ -89,16 +89,16 @@ def test_bad_target_quarantined(spark):
     [
         ("", "bad_line"),
         ("   ", "bad_line"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 12', "bad_line"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +03:30] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
-        ('1.2.3.4 - - [2/Jan/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
-        ('1.2.3.4 - - [22/Mrz/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
-        ('1.2.3.4 - - [31/Feb/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "get / http/1.1" 200 1 "-" "-"', "bad_request"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "-" 200 1 "-" "-"', "bad_request"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 n/a "-" "-"', "bad_bytes"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 1_000 "-" "-"', "bad_bytes"),
-        ('1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET / HTTP/1.1" 200 1 "-" "a \\"q\\" b"', "bad_line"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 12', "bad_line"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +03:30] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
+        ('1.2.3.4 - - [5/Mar/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
+        ('1.2.3.4 - - [05/Mrz/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
+        ('1.2.3.4 - - [31/Feb/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 1 "-" "-"', "bad_timestamp"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "get / http/1.1" 200 1 "-" "-"', "bad_request"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "-" 200 1 "-" "-"', "bad_request"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 n/a "-" "-"', "bad_bytes"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 1_000 "-" "-"', "bad_bytes"),
+        ('1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET / HTTP/1.1" 200 1 "-" "a \\"q\\" b"', "bad_line"),
     ],
 )
 def test_first_failed_check(spark, raw, code):
@@ -109,18 +109,18 @@ def test_first_failed_check(spark, raw, code):
 def test_odd_separators_and_fields(spark):
     # Made-up lines with tab separators, a carriage return and padding.
     raws = [
-        '1.2.3.4\t-\t-\t[22/Jan/2019:03:56:16 +0000]\t"GET /a HTTP/1.0"\t200\t-\t""\t""\r',
-        '  1.2.3.4 - - [22/Jan/2019:03:56:16 -0500] "POST /a" 404 7 "-" "-" "extra"  ',
+        '1.2.3.4\t-\t-\t[05/Mar/2026:11:20:30 +0000]\t"GET /a HTTP/1.0"\t200\t-\t""\t""\r',
+        '  1.2.3.4 - - [05/Mar/2026:11:20:30 -0500] "POST /a" 404 7 "-" "-" "extra"  ',
     ]
     ev = parse.parse_lines(lines_df(spark, raws)).orderBy("line_no").collect()
     assert len(ev) == 2
     assert ev[0].referer == "" and ev[0].user_agent == "" and ev[0].bytes_sent is None
     assert ev[1].protocol is None and ev[1].referer is None and ev[1].user_agent is None
-    assert str(ev[1].event_time) == "2019-01-22 08:56:16"
+    assert str(ev[1].event_time) == "2026-03-05 16:20:30"
 
 
 def test_separator_in_line_uses_exact_path(spark):
-    raw = '1.2.3.4 - - [22/Jan/2019:03:56:16 +0000] "GET /a HTTP/1.1" 200 1 "-" "ua\u0001x"'
+    raw = '1.2.3.4 - - [05/Mar/2026:11:20:30 +0000] "GET /a HTTP/1.1" 200 1 "-" "ua\u0001x"'
     ev = parse.parse_lines(lines_df(spark, [raw])).collect()
     assert len(ev) == 1 and ev[0].user_agent == "ua\u0001x"
 
@@ -136,11 +136,11 @@ def test_routing_tokens(spark):
         GOOD,
         '1.2.3.4 - - [bad-time] "GET / HTTP/1.1" 200 1 "-" "-"',
         '1.2.3.4 - - "GET / HTTP/1.1" 200 1 "-" "-"',
-        '1.2.3.4 - - [22/Jan/2019:01:00:00 +0330] "GET / HTTP/1.1" 200 1 "-" "-"',
+        '1.2.3.4 - - [05/Mar/2026:01:00:00 +0330] "GET / HTTP/1.1" 200 1 "-" "-"',
     ]
     rows = routing.route_lines(lines_df(spark, raws)).orderBy("line_no").collect()
     assert [r.error_type for r in rows] == [None, "timestamp_parse_failed", "timestamp_missing", None]
-    assert str(rows[3].dt) == "2019-01-21"
+    assert str(rows[3].dt) == "2026-03-04"
     assert rows[2].raw_timestamp == "" and rows[2].dt is None
 
 

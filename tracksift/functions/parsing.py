@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # bytes, "referer", "agent", optional "extra".  Leading and trailing white
 # space is allowed around the fields; quoted fields hold no double quote.
 LINE_PATTERN = (
-    r'(?U)^\s*(\S+)\s+(\S+)\s+(\S+)\s+\[([^\]]+)\]\s+"([^"]*)"\s+(\d{3})\s+(\S+)\s+'
+    r'(?U)^\s*(\S+)\s+(\S+)\s+(\S+)\s+\[([^\]]+)\]\s+"([^"]*)"\s+([0-9]{3})\s+(\S+)\s+'
     r'"([^"]*)"\s+"([^"]*)"(?:\s+"([^"]*)")?\s*$'
 )
 LINE_GROUPS = {

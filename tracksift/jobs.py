@@ -26,7 +26,7 @@ from tracksift.operators import (
     summaries,
     traffic,
 )
-from tracksift.plans.daily import DailyRunner, date_range, prepare_raw_partitions
+from tracksift.plans.daily import DailyRunner, date_range, prepare_raw_partitions, require_all
 from tracksift.plans.whole_log import WholeLog
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read
@@ -432,7 +432,7 @@ def backfill_range(
     """The daily job for every date of an inclusive range, in one plan per stage."""
     dates = date_range(start, end)
     r = _runner(spark, data_dir, "backfill_range", dates)
-    r.run(dates).require_success()
+    require_all(r.run_range(dates))
     return r.scored(dates)
 
 
@@ -492,10 +492,9 @@ def sessionize_carry_over(spark: SparkSession, data_dir: str, days_per_step: int
 def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
     """Route log files incrementally in arrival order, resuming without loss or repeats.
 
-    Runs the ingestion in three passes over the same storage: up to the
-    midpoint of the arrival period, the same pass again (as after a stop),
-    and up to the cutoff (default: the latest arrival).  Returns everything
-    ingested, as routed lines.
+    Runs the ingestion in two passes over the same storage: up to the
+    midpoint of the arrival period and up to the cutoff (default: the latest
+    arrival).  Returns everything ingested, as routed lines.
     """
     import datetime as _dt
 
@@ -513,7 +512,6 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = No
     middle = lo + (final - lo) / 2
     ingest = IncrementalIngest(spark, work_dir(spark, "ingest_new_files"))
     ingest.run(tables.access_lines, tables.log_files, middle)
-    ingest.run(tables.access_lines, tables.log_files, middle)
     ingest.run(tables.access_lines, tables.log_files, final)
     return ingest.result()
 

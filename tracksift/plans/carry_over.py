@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from tracksift.config import Settings
 from tracksift.functions.parsing import utc_date
 from tracksift.operators import sessions
 from tracksift.operators.features import requests_per_minute
+from tracksift.sources.storage import read_if_written
 
 PARTIALS = ("n", "nref", "n4xx", "nhtml", "nasset", "gap_sum", "gap_cnt")
 
@@ -190,7 +190,7 @@ class CarryOverRun:
     open_templates}, sessions/step=<last date of step>/ and a progress table
     with one row per finished step.  A step's row is appended only after its
     sessions and state are written, so a stopped run resumes after the last
-    finished step and redoes (overwrites) a half-written one.
+    finished step, whatever number of dates its steps take.
     """
 
     PARTS = ("actors", "open", "open_paths", "open_templates")
@@ -211,12 +211,9 @@ class CarryOverRun:
             getattr(state, p).write.mode("overwrite").parquet(self._state_path(day, p))
         return self._load_state(day)
 
-    def finished_steps(self) -> set[str]:
-        try:
-            rows = self.spark.read.schema("step string").parquet(f"{self.root}/progress").collect()
-        except AnalysisException:
-            return set()
-        return {r.step for r in rows}
+    def finished_steps(self) -> list[str]:
+        """The last date of every finished step, in order."""
+        return sorted(r.step for r in read_if_written(self.spark, f"{self.root}/progress", "step string").collect())
 
     def _mark_finished(self, day: str) -> None:
         self.spark.createDataFrame([(day,)], "step string").write.mode("append").parquet(
@@ -225,14 +222,11 @@ class CarryOverRun:
 
     def run(self, events: DataFrame, dates: list[str], days_per_step: int = 1) -> DataFrame:
         """Process `dates` in order, `days_per_step` at a time; return all sessions."""
-        dates = sorted(dates)
-        steps = [dates[i : i + days_per_step] for i in range(0, len(dates), days_per_step)]
-        state, start = empty_state(self.spark), 0
         finished = self.finished_steps()
-        for i, chunk in enumerate(steps):
-            if chunk[-1] in finished:
-                state, start = self._load_state(chunk[-1]), i + 1
-        for chunk in steps[start:]:
+        state = self._load_state(finished[-1]) if finished else empty_state(self.spark)
+        dates = [d for d in sorted(dates) if not finished or d > finished[-1]]
+        for i in range(0, len(dates), days_per_step):
+            chunk = dates[i : i + days_per_step]
             day_events = events.where(F.col("event_date").isin([F.lit(d).cast("date") for d in chunk]))
             end_t = int(
                 dt.datetime.combine(
@@ -244,6 +238,7 @@ class CarryOverRun:
             state = self._save_state(chunk[-1], state)
             self._mark_finished(chunk[-1])
         flush(state).write.mode("overwrite").parquet(f"{self.root}/sessions/step=final")
-        return self.spark.read.parquet(f"{self.root}/sessions").drop("step")
-
-
+        # A step that was stopped half way may have left a folder under another last date.
+        complete = [*self.finished_steps(), "final"]
+        written = self.spark.read.parquet(f"{self.root}/sessions")
+        return written.where(F.col("step").cast("string").isin(complete)).drop("step")

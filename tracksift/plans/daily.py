@@ -78,12 +78,24 @@ class RunOutcome:
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
     completed_at: dt.datetime | None = None
 
+    @property
+    def completed(self) -> bool:
+        return self.status == "success"
+
     def require_success(self) -> None:
         """Raise with the failed stage's message; the manifest is written by then."""
         if self.status != "success":
             raise RuntimeError(self.error_message)
 
 
+def require_all(outcomes: list[RunOutcome]) -> None:
+    """Raise if any run failed, naming its dates; all manifests are written by then."""
+    failed = [o for o in outcomes if not o.completed]
+    if failed:
+        dates = ", ".join(d for o in failed for d in o.dates)
+        raise RuntimeError(f"failed dates: {dates} ({failed[0].error_message})")
+
+
 class DailyRunner:
     """Runs the daily stages for a set of dates over one dataset layout."""
 
@@ -100,6 +112,7 @@ class DailyRunner:
         self.host_lookup = host_lookup
         self.bot_signatures = bot_signatures
         self.settings = settings
+        self.failed_dates: set[str] = set()
 
     # -- stages ---------------------------------------------------------
 
@@ -119,14 +132,15 @@ class DailyRunner:
         """Written events of `dates` and of the day before each of them.
 
         A look-back day that was never written is parsed from its routed
-        lines instead, so a date run alone still sees the evening before.
+        lines instead, so a date run alone still sees the evening before;
+        one whose own run failed before it published events has none.
         """
         days = sorted(set(dates) | {_shift(d, -1) for d in dates})
         written = read(self.spark, self.layout, D.NORMALIZED_EVENTS, days)
         present = {
             str(r[0]) for r in written.select("event_date").distinct().collect()
         }
-        missing = [d for d in days if d not in present and d not in dates]
+        missing = [d for d in days if d not in present and d not in dates and d not in self.failed_dates]
         if not missing:
             return written
         fresh = parse.events(self._parsed_days(missing), self.settings.template_families)
@@ -273,6 +287,22 @@ class DailyRunner:
         self.audit(outcome)
         return outcome
 
+    def run_range(self, dates: list[str]) -> list[RunOutcome]:
+        """Run all dates in one plan per stage; a date that fails doesn't stop the others.
+
+        When the joint run fails, every date is run again on its own, in
+        order, so that only the dates at fault stay unpublished.
+        """
+        together = self.run(dates)
+        if together.completed or len(dates) == 1:
+            return [together]
+        outcomes = []
+        for date in sorted(dates):
+            outcomes.append(self.run([date]))
+            if not outcomes[-1].completed:
+                self.failed_dates.add(date)
+        return outcomes
+
     def scored(self, dates: list[str]) -> DataFrame:
         return read(self.spark, self.layout, D.SUSPICIOUS_SESSIONS, dates)
 

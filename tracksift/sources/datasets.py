@@ -2,7 +2,7 @@
 
 Writers replace only the dates they are given.  Dynamic partition
 overwrite replaces the partitions a write produces; a date whose new output
-is empty is then overwritten with an empty frame, which clears it, so a
+is empty is afterwards overwritten with an empty frame, which clears it, so a
 replay never keeps stale rows.
 """
 
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksift import schemas
 from tracksift.operators.quality import RUN_METRICS
+from tracksift.sources.storage import read_if_written
 
 
 @dataclass(frozen=True)
@@ -122,26 +122,21 @@ def read(
     no rejects or no flagged sessions is not an error.  The date filter is
     on the partition column, so only those partition folders are listed.
     """
-    try:
-        df = spark.read.schema(ds.schema).format(ds.fmt).load(layout.path(ds))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        df = empty(spark, ds.schema)
+    df = read_if_written(spark, layout.path(ds), ds.schema, ds.fmt)
     if dates is not None and ds.partition_col:
-        df = df.where(F.col(ds.partition_col).isin([F.lit(d).cast("date") for d in dates]))
+        df = df.where(_dated(ds, dates))
     return df.select(*schemas.names(ds.schema))
 
 
-def _exists(spark: SparkSession, layout: Layout, ds: Dataset) -> bool:
-    """Whether the dataset has been written before (its folder exists)."""
-    try:
-        spark.read.schema(ds.schema).format(ds.fmt).load(layout.path(ds))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
-    return True
+def _first_files(spark: SparkSession, layout: Layout, ds: Dataset, dates: list[str]) -> dict[str, str]:
+    """For each of `dates` that has rows, the name of its first file."""
+    stored = read_if_written(spark, layout.path(ds), ds.schema, ds.fmt)
+    files = stored.where(_dated(ds, dates)).select(F.col(ds.partition_col), F.input_file_name().alias("file"))
+    return {str(day): file for day, file in files.groupBy(ds.partition_col).agg(F.min("file")).collect()}
+
+
+def _dated(ds: Dataset, dates: list[str]) -> Column:
+    return F.col(ds.partition_col).isin([F.lit(d).cast("date") for d in dates])
 
 
 def replace_dates(
@@ -149,31 +144,29 @@ def replace_dates(
 ) -> None:
     """Replace exactly `dates` of a partitioned dataset with the rows of `df`.
 
-    Each target date of an existing dataset is first overwritten with an
-    empty frame, which clears it; the new rows then replace their dates by
-    dynamic partition overwrite.  Rows of other dates in `df` are not written, dates that come
-    out empty stay cleared, and running the same write twice leaves the same
-    data.  A run stopped between the two steps leaves those dates empty
-    (never stale), and its rerun fills them.
+    New rows replace their dates by dynamic partition overwrite, so a write
+    that fails leaves the published rows as they were.  A date that still
+    holds its old files afterwards came out empty and is cleared.  Rows of
+    other dates in `df` are not written, and running the same write twice
+    leaves the same data.
     """
     col = ds.partition_col
-    data_cols = T.StructType([f for f in ds.schema.fields if f.name != col])
-    if _exists(spark, layout, ds):
-        for d in sorted(set(dates)):
-            empty(spark, data_cols).write.mode("overwrite").format(ds.fmt).save(
-                f"{layout.path(ds)}/{col}={d}"
-            )
-    out = df.where(F.col(col).isin([F.lit(d).cast("date") for d in dates])).select(
-        *schemas.names(ds.schema)
-    )
+    before = _first_files(spark, layout, ds, dates)
     (
-        out.hint("rebalance", col)
+        df.where(_dated(ds, dates))
+        .select(*schemas.names(ds.schema))
+        .hint("rebalance", col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(col)
         .format(ds.fmt)
         .save(layout.path(ds))
     )
+    if before:
+        after = _first_files(spark, layout, ds, list(before))
+        rows = T.StructType([f for f in ds.schema.fields if f.name != col])
+        for day in [d for d, first in before.items() if after.get(d) == first]:
+            empty(spark, rows).write.mode("overwrite").format(ds.fmt).save(f"{layout.path(ds)}/{col}={day}")
 
 
 def replace_all(df: DataFrame, layout: Layout, ds: Dataset) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +32,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a path with its declared schema; empty when nothing was written there yet.
+
+    Only a missing path counts as empty: any other failure is raised, so
+    damaged or unreachable state is never mistaken for a first run.
+    """
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's datasets under the shared checkpoint folder.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracksift import schemas
@@ -34,36 +34,43 @@ def spread(df: DataFrame) -> DataFrame:
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Read plain-text log files as (source_file, line_no, raw_line).
 
-    Each file is one partition-independent unit: line numbers come from the
-    line's position in its file, so they do not depend on how Spark splits
-    the input.  Files are read whole (wholetext) only to number their lines;
-    the explode keeps each line a separate row.
+    Files are split like any text input, so their size is not limited.  A
+    line's number is its place in its split plus the lines of the file's
+    earlier splits; only one row per split is needed to know those.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    splits = lines.groupBy("source_file", "_split").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
-    lines = files.select(
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
         "source_file",
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "raw_line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
-        F.col("value").endswith("\n").alias("trailing_newline"),
+        "_split",
+        (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"),
     )
-    # A final newline ends the last line; it does not start another one.
-    lines = lines.where(~(F.col("trailing_newline") & (F.col("pos") == F.col("n") - 1)))
-    return lines.select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw_line"
+    return lines.join(offsets, ["source_file", "_split"]).select(
+        "source_file", (F.col("_row") + F.col("_offset")).alias("line_no"), "raw_line"
     )
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a reverse-DNS export written as CSV with a header row."""
-    return (
-        spark.read.option("header", True)
-        .schema(
-            "client string, hostname string, alias_list string, address_list string, "
-            "looked_up_at timestamp"
-        )
-        .csv(path)
+    """Read a reverse-DNS export written as CSV with a header row.
+
+    Columns are found by name, in whatever order the file has them; an
+    empty field is NULL.
+    """
+    table = spark.read.option("header", True).csv(path)
+    return table.select(
+        *[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schemas.HOST_LOOKUP.fields]
     )
 
 

@@ -18,7 +18,6 @@ session table always holds each session's latest version.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracksift import schemas
 from tracksift.config import Settings
 from tracksift.operators import enrich, features, parse, rules, sessions
+from tracksift.sources.storage import read_if_written
 
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,20 +41,13 @@ def actor_bucket(n: int):
     return F.pmod(F.xxhash64("src_ip", "user_agent"), F.lit(n)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _replace_buckets(df: DataFrame, path: str, buckets: list[int], schema) -> None:
     """Replace exactly the given buckets of a bucket-partitioned table."""
     spark = df.sparkSession
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(path)
-    present = {r[0] for r in _read(spark, path, schema).where(F.col("bucket").isin(buckets))
+    present = {r[0] for r in read_if_written(spark, path, schema).where(F.col("bucket").isin(buckets))
                .select("bucket").distinct().collect()}
     data = T.StructType([f for f in schema.fields if f.name != "bucket"])
     for b in sorted(set(buckets) - present):
@@ -133,7 +126,7 @@ class LogStream:
         feat_schema = T.StructType(
             schemas.SESSION_FEATURES.fields + [T.StructField("bucket", T.IntegerType())]
         )
-        current = _read(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
+        current = read_if_written(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
         kept = current.join(touched_actors, actor == F.col("_actor"), "left_anti").drop("bucket")
         # The new bucket contents are staged first: the session table cannot
         # be overwritten while the same plan still reads it.
@@ -144,7 +137,7 @@ class LogStream:
         feats = spark.read.schema(feat_schema).parquet(staging)
         _replace_buckets(feats, self.path("sessions"), touched, feat_schema)
         if self.host_lookup is not None and self.bot_signatures is not None:
-            current = _read(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
+            current = read_if_written(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
             scored = rules.score_sessions(
                 enrich.enrich_sessions(
                     current.drop("bucket"),
@@ -178,19 +171,19 @@ class LogStream:
             raise query.exception()
 
     def events(self) -> DataFrame:
-        return _read(self.spark, self.path("events"), schemas.EVENTS).select(*schemas.names(schemas.EVENTS))
+        return read_if_written(self.spark, self.path("events"), schemas.EVENTS).select(*schemas.names(schemas.EVENTS))
 
     def rejects(self) -> DataFrame:
-        return _read(self.spark, self.path("rejects"), schemas.PARSE_REJECTS).select(
+        return read_if_written(self.spark, self.path("rejects"), schemas.PARSE_REJECTS).select(
             *schemas.names(schemas.PARSE_REJECTS)
         )
 
     def sessions(self) -> DataFrame:
-        return _read(self.spark, self.path("sessions"), schemas.SESSION_FEATURES).select(
+        return read_if_written(self.spark, self.path("sessions"), schemas.SESSION_FEATURES).select(
             *schemas.names(schemas.SESSION_FEATURES)
         )
 
     def flagged(self) -> DataFrame:
-        return _read(self.spark, self.path("flagged"), schemas.SCORED_SESSIONS).select(
+        return read_if_written(self.spark, self.path("flagged"), schemas.SCORED_SESSIONS).select(
             *schemas.names(schemas.SCORED_SESSIONS)
         )
