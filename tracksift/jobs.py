@@ -26,6 +26,7 @@ from tracksift.operators import (
     summaries,
     traffic,
 )
+from tracksift.plans import published
 from tracksift.plans.daily import DailyRunner, date_range, prepare_raw_partitions, require_all
 from tracksift.plans.whole_log import WholeLog
 from tracksift.sources import datasets as D
@@ -436,6 +437,16 @@ def backfill_range(
     return r.scored(dates)
 
 
+def inspect_published_outputs(
+    spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Review what a backfilled range published for one date, from the stored datasets."""
+    dates = date_range(start, end)
+    r = _runner(spark, data_dir, "inspect_published_outputs", dates)
+    require_all(r.run_range(dates))
+    return published.review(spark, r.layout, date)
+
+
 def replay_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Re-run one date over stale outputs; the result equals one clean run.
 

@@ -27,7 +27,7 @@ from tracksift.operators import enrich, features, parse, quality, routing, rules
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read, replace_all, replace_dates
 from tracksift.sources.storage import materialize
-from tracksift.sources.tables import spread
+from tracksift.sources.tables import read_log_text, read_lookup_csv, spread
 
 STAGES = (
     "parse",
@@ -290,23 +290,44 @@ class DailyRunner:
     def run_range(self, dates: list[str]) -> list[RunOutcome]:
         """Run all dates in one plan per stage; a date that fails doesn't stop the others.
 
-        When the joint run fails, every date is run again on its own, in
-        order, so that only the dates at fault stay unpublished.
+        A range that fails is run again as two halves, the earlier first, so
+        that only the dates at fault stay unpublished after few more runs.
         """
-        together = self.run(dates)
-        if together.completed or len(dates) == 1:
-            return [together]
-        outcomes = []
-        for date in sorted(dates):
-            outcomes.append(self.run([date]))
-            if not outcomes[-1].completed:
-                self.failed_dates.add(date)
-        return outcomes
+        outcome = self.run(dates)
+        if outcome.completed:
+            return [outcome]
+        if len(dates) == 1:
+            self.failed_dates.update(dates)
+            return [outcome]
+        dates, middle = sorted(dates), len(dates) // 2
+        return self.run_range(dates[:middle]) + self.run_range(dates[middle:])
 
     def scored(self, dates: list[str]) -> DataFrame:
         return read(self.spark, self.layout, D.SUSPICIOUS_SESSIONS, dates)
 
 
+def publish_log_files(
+    spark: SparkSession,
+    log_path: str,
+    lookup_csv: str,
+    bot_signatures: DataFrame,
+    layout: Layout,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Publish every dataset for every date that a folder of log text files holds.
+
+    The hostname lookup is a CSV file with a header.  Returns the scored
+    sessions of all dates.
+    """
+    prepare_raw_partitions(spark, read_log_text(spark, log_path), layout)
+    days = read(spark, layout, D.RAW_LOGS).select("dt").distinct().collect()
+    dates = sorted(str(day) for (day,) in days)
+    runner = DailyRunner(spark, layout, read_lookup_csv(spark, lookup_csv), bot_signatures, settings)
+    if dates:
+        require_all(runner.run_range(dates))
+    return runner.scored(dates)
+
+
 def _shift(day: str, days: int) -> str:
     return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
 
