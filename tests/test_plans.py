@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -34,9 +35,9 @@ def test_no_python_or_cross_products(spark, sf001, job):
 def test_sessionizer_shuffles_events_once(spark, sf001):
     w = jobs.whole_log(spark, sf001)
     plan = plan_of(w.sessionized)
-    # Events by (bucket, actor), bucket rows by actor, bucket rows back by (bucket, actor).
-    assert plan.count(") Exchange") == 3
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    # Bucket counts may move several times; the events, with their other columns, move once.
+    assert sum("raw_path" in columns for columns in exchanges) == 1
 
 
 def test_parse_filter_stays_above_the_checks(spark, sf001):

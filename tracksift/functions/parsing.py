@@ -64,10 +64,6 @@ ASSET_TYPES = ("image", "asset", "js", "css", "font")
 ID_SEGMENT_PATTERN = r"(?U)(?<![^/])(?:\d+|[0-9a-fA-F]{8,})(?![^/])"
 
 
-def extract(line: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(line, pattern, group)
-
-
 # Joins the captured groups of one match; lines that contain it take the
 # slower per-group path, so the result never depends on the text.
 GROUP_SEPARATOR = "\u0001"
@@ -277,8 +273,3 @@ def with_asset_class(df: DataFrame, path: str) -> DataFrame:
 
 def is_asset_type(kind: Column) -> Column:
     return kind.isin(*ASSET_TYPES)
-
-
-def is_robots_request(path: Column) -> Column:
-    """True for robots.txt and sitemap.xml fetches, in any case."""
-    return F.lower(path).isin(*ROBOTS_PATHS)

@@ -47,8 +47,10 @@ def whole_log(spark: SparkSession, data_dir: str, settings: Settings = Settings(
 
 
 def partition_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its routing date, or the reason it has none."""
-    return whole_log(spark, data_dir).routed_tags
+    """Write routed lines by date and rejected lines; return every line with its date or reject reason."""
+    w = whole_log(spark, data_dir)
+    prepare_raw_partitions(spark, w.tables.access_lines, Layout(work_dir(spark, "partition_raw_lines")))
+    return w.routed_tags
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def bot_traffic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_flagged_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """When automated traffic peaks: flagged sessions' share of each hour's requests."""
-    w = whole_log(spark, data_dir)
+    w = whole_log(spark, data_dir).keep("sessionized")
     return traffic.hourly_flagged_share(w.sessionized, w.scored)
 
 
@@ -211,7 +213,7 @@ def session_drilldown(
     spark: SparkSession, data_dir: str, session_id: str | None = None
 ) -> DataFrame:
     """First ten requests of one session; by default the most suspicious one."""
-    w = whole_log(spark, data_dir)
+    w = whole_log(spark, data_dir).keep("sessionized")
     if session_id is None:
         ids = reports.top_suspicious_sessions(w.scored, 1).select("session_id")
     else:
@@ -239,11 +241,11 @@ def top_quarantine_errors(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each log dataset per date."""
-    w = whole_log(spark, data_dir)
+    w = whole_log(spark, data_dir).keep("sessionized", "features", "scored")
     parts = [
         quality.row_counts(routing.routed(w.routed_tags), "routed_lines", "dt"),
         quality.row_counts(routing.rejected(w.routed_tags), "raw_rejects", None),
-        quality.row_counts(w.events, "events", "event_date"),
+        quality.row_counts(w.stored_events, "events", "event_date"),
         quality.row_counts(w.sessionized, "sessionized_events", "session_date"),
         quality.row_counts(w.features, "session_features", "session_date"),
         quality.row_counts(w.scored, "scored_sessions", "session_date"),
@@ -257,9 +259,9 @@ def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows beyond the first per key in each dataset and date."""
-    w = whole_log(spark, data_dir)
+    w = whole_log(spark, data_dir).keep("features", "enriched", "scored")
     return (
-        quality.duplicate_counts(w.events, "events", "event_date", "line_hash")
+        quality.duplicate_counts(w.stored_events, "events", "event_date", "line_hash")
         .unionByName(quality.duplicate_counts(w.features, "session_features", "session_date", "session_id"))
         .unionByName(quality.duplicate_counts(w.enriched, "enriched_sessions", "session_date", "session_id"))
         .unionByName(quality.duplicate_counts(w.scored, "scored_sessions", "session_date", "session_id"))
@@ -270,7 +272,7 @@ def dq_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs in required event columns and session ids per event date."""
     w = whole_log(spark, data_dir)
     ev = quality.null_counts(
-        w.events,
+        w.stored_events,
         "event_date",
         {c: f"null_{c}" for c in ("event_time", "src_ip", "method", "path")},
     )
@@ -447,25 +449,6 @@ def inspect_published_outputs(
     return published.review(spark, r.layout, date)
 
 
-def replay_day(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Re-run one date over stale outputs; the result equals one clean run.
-
-    The stale state here is a complete earlier run with a different session
-    timeout, so every dataset of the date holds rows that must be replaced.
-    """
-    tables = LogTables.load(spark, data_dir)
-    layout = Layout(work_dir(spark, "replay_day"))
-    prepare_raw_partitions(spark, tables.access_lines, layout)
-    stale = DailyRunner(
-        spark, layout, tables.host_lookup, tables.bot_signatures,
-        Settings(session_timeout_seconds=600, bucket_seconds=60),
-    )
-    stale.run([date]).require_success()
-    fresh = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures)
-    fresh.run([date]).require_success()
-    return fresh.scored([date])
-
-
 def sample_day(
     spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, n: int = 100_000
 ) -> DataFrame:
@@ -486,9 +469,6 @@ def daily_summary_listing(
     return reports.first_by_date(read(spark, r.layout, D.DAILY_ABUSE_SUMMARY, dates), n)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
-
 def sessionize_carry_over(spark: SparkSession, data_dir: str, days_per_step: int = 1) -> DataFrame:
     """Whole-log session features built one date at a time with carried state."""
     from tracksift.plans.carry_over import CarryOverRun

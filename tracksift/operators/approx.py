@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracksift.sources.storage import materialize
+
 QUANTILE_FEATURES = ("requests_per_minute", "mean_inter_request_gap", "request_count")
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -59,12 +61,13 @@ def feature_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def heavy_hitter_ips(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Addresses making at least `min_share` of a date's events, with counts.
 
-    Per-date totals are one row per date and join back cheaply.
+    The counts are stored, so the log is read once; the totals derived from
+    them are one row per date and are broadcast.
     """
-    per_ip = events.groupBy("event_date", "src_ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    totals = events.groupBy("event_date").agg(F.count(F.lit(1)).alias("_total"))
+    per_ip = materialize(events.groupBy("event_date", "src_ip").agg(F.count(F.lit(1)).alias("est_requests")))
+    totals = per_ip.groupBy("event_date").agg(F.sum("est_requests").alias("_total"))
     return (
-        per_ip.join(totals, "event_date")
+        per_ip.join(F.broadcast(totals), "event_date")
         .where(F.col("est_requests") >= F.lit(min_share) * F.col("_total"))
         .select("event_date", "src_ip", "est_requests")
     )

@@ -62,7 +62,8 @@ def behaviour_clusters(scored: DataFrame, k: int = 6, seed: int = 7) -> DataFram
         "rule_score", F.col("cluster").cast("int").alias("cluster"),
     )
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return out.join(sizes, "cluster").select(
+    # One row per cluster, of which there are k.
+    return out.join(F.broadcast(sizes), "cluster").select(
         "session_id", "session_date", "src_ip", "user_agent", "risk_band", "context_tag",
         "rule_score", "cluster", "cluster_size",
     )

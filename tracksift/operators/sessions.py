@@ -10,14 +10,17 @@ task.  Instead every event falls into a time bucket no wider than the
 timeout, so a gap inside a bucket can never start a session: session starts
 can only happen at a bucket's first event.  The plan is therefore
 
-1. hash-partition events by (actor, bucket), number them inside each
-   bucket and take each bucket's count and first and last time;
+1. count each (actor, bucket) with its first and last time; the counts are
+   combined before the shuffle, so no event moves for them;
 2. stitch the bucket rows of each actor in time order with windows to get
    session numbers, extents and each bucket's offset in its session; an
    actor has at most one row per bucket, so this table is bounded by time
    range, not by traffic;
-3. join the bucket rows back on (actor, bucket), which reuses the same
-   hash partitioning of the events.
+3. hash-partition the events by (actor, bucket), number them inside each
+   bucket and join the bucket rows, which meet them on the same keys.
+
+The events are read twice but shuffled once.  Callers pass stored events, so
+the first read takes only the actor and time columns.
 
 Optional `extra_keys` add columns to the actor key (for example a run date),
 so several independent sessionizations run in one plan.
@@ -28,7 +31,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracksift import schemas
 from tracksift.config import Settings
 from tracksift.functions.parsing import utc_date
 
@@ -73,21 +75,14 @@ def sessionize(
         F.unix_seconds("event_time").alias("_t"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
 
-    # Number events inside each (actor, bucket) and attach the bucket's
-    # count and time extent; the bucket table below is the first row of each
-    # bucket, so both branches share one exchange of the events.
-    in_bucket = Window.partitionBy(*bucket_keys)
-    ordered = in_bucket.orderBy(*ORDER_COLUMNS)
+    ordered = Window.partitionBy(*bucket_keys).orderBy(*ORDER_COLUMNS)
     numbered = ev.select(
         "*",
         F.lag("_t").over(ordered).alias("_local_prev"),
         F.row_number().over(ordered).alias("_rn"),
-        F.count(F.lit(1)).over(in_bucket).alias("_n"),
-        F.min("_t").over(in_bucket).alias("_first_t"),
-        F.max("_t").over(in_bucket).alias("_last_t"),
     )
-    buckets = numbered.where(F.col("_rn") == 1).select(
-        *keys, "_b", "_n", "_first_t", "_last_t"
+    buckets = ev.groupBy(*bucket_keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")
     )
 
     by_actor = Window.partitionBy(*keys).orderBy("_b")
@@ -126,9 +121,7 @@ def sessionize(
         F.timestamp_seconds(F.col("_sess_end")).alias("_end_ts"),
     )
 
-    joined = numbered.drop("_n", "_first_t", "_last_t").join(
-        buckets, on=bucket_keys, how="inner"
-    )
+    joined = numbered.join(buckets, on=bucket_keys, how="inner")
 
     prev_t = F.coalesce(F.col("_local_prev"), F.col("_prev_last_t"))
     first_in_bucket = F.col("_local_prev").isNull()
@@ -149,7 +142,3 @@ def sessionize(
         (F.col("_sess_end") - F.col("_sess_start")).cast("bigint").alias("session_duration_sec"),
     )
     return out
-
-
-def sessionized_columns(extra: tuple[str, ...] = ()) -> list[str]:
-    return schemas.names(schemas.SESSIONIZED_EVENTS) + list(extra)

@@ -144,7 +144,7 @@ class DailyRunner:
         if not missing:
             return written
         fresh = parse.events(self._parsed_days(missing), self.settings.template_families)
-        return written.unionByName(fresh.where(_in("event_date", missing)))
+        return written.unionByName(materialize(fresh.where(_in("event_date", missing))))
 
     def sessionize(self, dates: list[str]) -> None:
         replace_dates(
@@ -302,6 +302,14 @@ class DailyRunner:
         dates, middle = sorted(dates), len(dates) // 2
         return self.run_range(dates[:middle]) + self.run_range(dates[middle:])
 
+    def replay(self, date: str) -> DataFrame:
+        """Run one date again over whatever earlier runs left; returns its scored sessions.
+
+        Every dataset then holds for the date what one clean run writes.
+        """
+        self.run([date]).require_success()
+        return self.scored([date])
+
     def scored(self, dates: list[str]) -> DataFrame:
         return read(self.spark, self.layout, D.SUSPICIOUS_SESSIONS, dates)
 

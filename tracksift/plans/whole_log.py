@@ -1,7 +1,8 @@
 """The whole-log chain: lines -> events -> sessions -> features -> scores.
 
-Each step is a lazy DataFrame; nothing runs until a caller acts on the
-result, so Catalyst sees the whole chain and prunes columns end to end.
+Each step is built when first used.  The parsed events are written to shared
+storage at that moment, because the sessionizer reads them twice; every other
+step stays lazy unless a caller keeps it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ class WholeLog:
     tables: LogTables
     settings: Settings = Settings()
 
+    def keep(self, *steps: str) -> WholeLog:
+        """Write the named steps once, in the given order, for callers that read them more than once."""
+        for step in steps:
+            setattr(self, step, materialize(getattr(self, step)))
+        return self
+
     @cached_property
     def lines(self) -> DataFrame:
         return spread(self.tables.access_lines)

@@ -47,10 +47,6 @@ HOST_LOOKUP = _struct(
 BOT_SIGNATURES = _struct("kind string, pattern string, added_at timestamp")
 
 # Routing
-ROUTED_LINES = _struct(
-    "source_file string, line_no bigint, raw_line string, raw_timestamp string, "
-    "dt date, error_type string"
-)
 RAW_REJECTS = _struct(
     "source_file string, line_no bigint, raw_line string, raw_timestamp string, "
     "error_type string, error_message string"

@@ -81,20 +81,6 @@ PARSE_FAILURE_SUMMARY = Dataset(
 )
 MANIFESTS = Dataset("manifests", MANIFEST_SCHEMA, "process_date", "json")
 
-ALL_DATASETS = (
-    RAW_LOGS,
-    QUARANTINED_RAW_LINES,
-    NORMALIZED_EVENTS,
-    QUARANTINED_RAW_EVENTS,
-    SESSIONIZED_EVENTS,
-    SESSION_FEATURES,
-    SESSION_FEATURES_ENRICHED,
-    SUSPICIOUS_SESSIONS,
-    DAILY_ABUSE_SUMMARY,
-    PARSE_FAILURE_SUMMARY,
-    MANIFESTS,
-)
-
 
 @dataclass(frozen=True)
 class Layout:

@@ -18,18 +18,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an expensive intermediate result.
+    """Write an intermediate result that several branches read, so that none computes it again.
 
-    Writes the rows to the session's reliable checkpoint folder so that
-    later branches read them instead of recomputing them, and a lost
-    executor never forces a recompute from the raw input.  Without a
-    checkpoint folder the plan is returned unchanged.
+    On one machine without a checkpoint folder the plan is returned
+    unchanged; on a cluster a missing folder is an error.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None and spark.sparkContext.master.startswith("local"):
         return df
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    return store(df, "intermediate")
 
 
 def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:

@@ -9,11 +9,12 @@ outputs are exactly-once.
 Sessions cannot be finalized by a watermark here: files arrive up to days
 late, and a late request can join, split or merge sessions and renumber an
 actor's later sessions.  So the stream keeps every parsed event in a store
-partitioned by a hash bucket of the actor, and after each batch sessionizes
-again the full history of the actors the batch touched, keeps every other
-actor's sessions, and replaces the touched buckets of the session table.
-The work per batch is bounded by the history of the active actors, and the
-session table always holds each session's latest version.
+partitioned by a hash bucket of the actor, and each batch sessionizes again the
+full history of the actors it touched.  Their sessions are written as that
+batch's version; an actor's current sessions are those of the last batch that
+touched it.  Nothing written earlier is changed, and readers see a batch only
+once all its outputs are there, so a stop at any moment loses no rows.  Older
+versions stay on disk.
 """
 
 from __future__ import annotations
@@ -41,25 +42,17 @@ def actor_bucket(n: int):
     return F.pmod(F.xxhash64("src_ip", "user_agent"), F.lit(n)).cast("int")
 
 
-def _replace_buckets(df: DataFrame, path: str, buckets: list[int], schema) -> None:
-    """Replace exactly the given buckets of a bucket-partitioned table."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(path)
-    present = {r[0] for r in read_if_written(spark, path, schema).where(F.col("bucket").isin(buckets))
-               .select("bucket").distinct().collect()}
-    data = T.StructType([f for f in schema.fields if f.name != "bucket"])
-    for b in sorted(set(buckets) - present):
-        spark.createDataFrame([], data).write.mode("overwrite").parquet(f"{path}/bucket={b}")
+def _versioned(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
 class LogStream:
     """Parses arriving lines; optionally keeps sessions and flagged sessions current.
 
     Output folders under `root`: events/ and rejects/ (one folder per batch
-    id), and with sessions enabled also store/ (events by actor bucket),
-    sessions/ and flagged/ (by actor bucket).
+    id), and with sessions enabled also store/ (events by batch and actor
+    bucket), sessions/ and flagged/ (by batch) and finished/ (one row per batch
+    whose outputs are complete).
     """
 
     def __init__(
@@ -100,47 +93,26 @@ class LogStream:
 
     def _refresh_sessions(self, batch_id: int) -> None:
         spark = self.spark
-        new = spark.read.schema(schemas.EVENTS).parquet(f"{self.path('events')}/batch_id={batch_id}")
+        version = f"batch_id={batch_id}"
+        new = spark.read.schema(schemas.EVENTS).parquet(f"{self.path('events')}/{version}")
         new.withColumn("bucket", actor_bucket(self.buckets)).write.mode("overwrite").partitionBy(
             "bucket"
-        ).parquet(f"{self.path('store')}/batch_id={batch_id}")
-        touched = sorted(
-            r[0] for r in new.select(actor_bucket(self.buckets).alias("b")).distinct().collect()
-        )
-        if not touched:
-            return
+        ).parquet(f"{self.path('store')}/{version}")
+        touched = [r[0] for r in new.select(actor_bucket(self.buckets)).distinct().collect()]
         actor = sessions.actor_key()
-        touched_actors = new.select(actor.alias("_actor")).distinct()
-        store = (
-            spark.read.schema(
-                T.StructType(schemas.EVENTS.fields + [T.StructField("bucket", T.IntegerType())])
-            )
+        history = (
+            spark.read.schema(T.StructType([*schemas.EVENTS.fields, T.StructField("bucket", T.IntegerType())]))
             .parquet(self.path("store"))
             .where(F.col("bucket").isin(touched))
             .drop("bucket")
+            .join(new.select(actor.alias("_actor")).distinct(), actor == F.col("_actor"), "left_semi")
         )
-        # Only actors with new events can have changed sessions; their whole
-        # history is sessionized again, every other actor's rows are kept.
-        store = store.join(touched_actors, actor == F.col("_actor"), "left_semi")
-        fresh = features.session_features(sessions.sessionize(store, self.settings), self.settings)
-        feat_schema = T.StructType(
-            schemas.SESSION_FEATURES.fields + [T.StructField("bucket", T.IntegerType())]
-        )
-        current = read_if_written(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
-        kept = current.join(touched_actors, actor == F.col("_actor"), "left_anti").drop("bucket")
-        # The new bucket contents are staged first: the session table cannot
-        # be overwritten while the same plan still reads it.
-        staging = self.path("staging/sessions")
-        kept.unionByName(fresh).withColumn("bucket", actor_bucket(self.buckets)).write.mode(
-            "overwrite"
-        ).parquet(staging)
-        feats = spark.read.schema(feat_schema).parquet(staging)
-        _replace_buckets(feats, self.path("sessions"), touched, feat_schema)
+        fresh = features.session_features(sessions.sessionize(history, self.settings), self.settings)
+        fresh.write.mode("overwrite").parquet(f"{self.path('sessions')}/{version}")
         if self.host_lookup is not None and self.bot_signatures is not None:
-            current = read_if_written(spark, self.path("sessions"), feat_schema).where(F.col("bucket").isin(touched))
             scored = rules.score_sessions(
                 enrich.enrich_sessions(
-                    current.drop("bucket"),
+                    spark.read.schema(schemas.SESSION_FEATURES).parquet(f"{self.path('sessions')}/{version}"),
                     enrich.clean_hostname_lookup(self.host_lookup),
                     enrich.signature_patterns(self.bot_signatures, "domain"),
                     enrich.signature_patterns(self.bot_signatures, "agent"),
@@ -148,11 +120,23 @@ class LogStream:
                 self.settings.thresholds,
                 self.settings.risk_bands,
             )
-            flagged = rules.flagged(scored).withColumn("bucket", actor_bucket(self.buckets))
-            flag_schema = T.StructType(
-                schemas.SCORED_SESSIONS.fields + [T.StructField("bucket", T.IntegerType())]
-            )
-            _replace_buckets(flagged, self.path("flagged"), touched, flag_schema)
+            rules.flagged(scored).write.mode("overwrite").parquet(f"{self.path('flagged')}/{version}")
+        spark.createDataFrame([(batch_id,)], "finished long").write.mode("overwrite").parquet(
+            f"{self.path('finished')}/{version}"
+        )
+
+    def _current(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of each actor's last complete version."""
+        done = read_if_written(self.spark, self.path("finished"), "finished long").agg(F.max("finished")).first()[0]
+        complete = F.col("batch_id") <= F.lit(-1 if done is None else done)
+        last = (
+            read_if_written(self.spark, self.path("sessions"), _versioned(schemas.SESSION_FEATURES)).where(complete)
+            .groupBy(sessions.actor_key().alias("_actor")).agg(F.max("batch_id").alias("_last"))
+        )
+        rows = read_if_written(self.spark, self.path(name), _versioned(schema)).where(complete)
+        return rows.join(
+            last, (sessions.actor_key() == F.col("_actor")) & (F.col("batch_id") == F.col("_last")), "left_semi"
+        ).select(*schemas.names(schema))
 
     # -- running and reading --------------------------------------------
 
@@ -179,11 +163,7 @@ class LogStream:
         )
 
     def sessions(self) -> DataFrame:
-        return read_if_written(self.spark, self.path("sessions"), schemas.SESSION_FEATURES).select(
-            *schemas.names(schemas.SESSION_FEATURES)
-        )
+        return self._current("sessions", schemas.SESSION_FEATURES)
 
     def flagged(self) -> DataFrame:
-        return read_if_written(self.spark, self.path("flagged"), schemas.SCORED_SESSIONS).select(
-            *schemas.names(schemas.SCORED_SESSIONS)
-        )
+        return self._current("flagged", schemas.SCORED_SESSIONS)
