@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 
 SEGMENTS = (1, 4, 16)
 QUERIES_AT_ONCE = 8192
+#: Queries and vectors compared at a time: 8 MB for a number of every pair.
 QUERY_BLOCK = 1024
-#: Components of all pairs compared at a time, even if every pair survives: 32 MB an array.
+VECTOR_BLOCK = 1024
+#: Components of surviving pairs multiplied at a time: 32 MB an array.
 COMPONENTS_AT_ONCE = 1 << 22
+#: Survivors are multiplied pair by pair where they are at most this share of a block.
+FEW = 1 / 16
 #: Sums below this are exact in double precision.
 EXACT = 1 << 53
 
@@ -45,63 +49,81 @@ def summaries(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(out, 1)
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of paired rows."""
-    if np.abs(a).max() * np.abs(b).max() * a.shape[1] < EXACT:
-        return np.einsum("ij,ij->i", a, b).astype(np.int64)
-    return np.array([sum(int(x) * int(y) for x, y in zip(u, v)) for u, v in zip(a, b)], np.int64)
+def _exact(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether double precision holds every inner product of the rows without rounding."""
+    return np.abs(a).max() * np.abs(b).max() * a.shape[1] < EXACT
 
 
-class _Best:
-    """The k best answers so far of every query."""
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows a[i] and b[j], pair by pair."""
+    if not _exact(a, b):
+        return np.array([sum(int(x) * int(y) for x, y in zip(a[u], b[v])) for u, v in zip(i, j)], np.int64)
+    out, step = np.empty(len(i), np.int64), max(1, COMPONENTS_AT_ONCE // a.shape[1])
+    for k in range(0, len(i), step):
+        out[k:k + step] = np.einsum("ij,ij->i", a[i[k:k + step]], b[j[k:k + step]])
+    return out
 
-    def __init__(self, queries: int, k: int):
-        self.k = k
+
+class _Block:
+    """Some queries with the k best answers so far of each."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k = ids, queries, k
+        self.levels = [summaries(queries, s) for s in SEGMENTS]
         self.rows = np.empty((3, 0), np.int64)  # query, score, id
-        self.least = np.full(queries, -np.inf)
+        self.least = np.full(len(ids), -np.inf)
 
     def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
         rows = np.concatenate([self.rows, np.stack([query, score, ids])], 1)
         rows = rows[:, np.lexsort((rows[2], -rows[1], rows[0]))]
-        first = np.searchsorted(rows[0], rows[0], side="left")
-        rank = np.arange(rows.shape[1]) - first
+        rank = np.arange(rows.shape[1]) - np.searchsorted(rows[0], rows[0], side="left")
         self.rows = rows[:, rank < self.k]
         last = rank == self.k - 1
         self.least[rows[0][last]] = rows[1][last]
 
+    def compare(self, ids: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray]) -> None:
+        """Bound all pairs coarse to fine, then multiply those that may reach the best."""
+        # Rounding in a bound must not rule out an equal score.
+        floor = np.where(np.isinf(self.least), self.least, self.least - 1e-9 * (1 + np.abs(self.least)))
+        q, c = np.arange(len(self.ids)), np.arange(len(ids))
+        alive = self.ids[:, None] != ids
+        for own, other in zip(self.levels, levels):
+            alive &= own[q] @ other[c].T >= floor[q, None]
+            some_q, some_c = alive.any(1), alive.any(0)
+            q, c, alive = q[some_q], c[some_c], alive[np.ix_(some_q, some_c)]
+            if not len(q):
+                return
+        i, j = np.nonzero(alive)
+        if len(i) <= FEW * len(self.ids) * len(ids) or not _exact(self.queries, vectors):
+            self.add(q[i], _products(self.queries, q[i], vectors, c[j]), ids[c[j]])
+            return
+        scores = np.where(alive, self.queries[q] @ vectors[c].T, -np.inf)
+        if len(c) > self.k:  # what is below a query's k best here can't be among its k best
+            alive &= scores >= np.partition(scores, -self.k, 1)[:, -self.k, None]
+            i, j = np.nonzero(alive)
+        self.add(q[i], scores[i, j].astype(np.int64), ids[c[j]])
 
-def _search(ids: np.ndarray, queries: np.ndarray, k: int):
-    levels = [summaries(queries, s) for s in SEGMENTS]
-    step = max(1, COMPONENTS_AT_ONCE // (min(len(ids), QUERY_BLOCK) * queries.shape[1]))
 
+def _search(ids: np.ndarray, queries: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = _Best(len(ids), k)
+        blocks = [
+            _Block(ids[a:a + QUERY_BLOCK], queries[a:a + QUERY_BLOCK], k) for a in range(0, len(ids), QUERY_BLOCK)
+        ]
         for batch in batches:
             flat = batch.column("vector").flatten().to_numpy()
             own_ids, vectors = batch.column("id").to_numpy(), flat.reshape(len(batch), -1)
             if vectors.shape[1] != queries.shape[1]:
                 raise ValueError("vectors differ in length")
-            for a in range(0, len(vectors), step):
-                part, part_ids = vectors[a:a + step], own_ids[a:a + step]
-                for b in range(0, len(ids), QUERY_BLOCK):
-                    block = slice(b, b + QUERY_BLOCK)
-                    q = c = None
-                    for level, own in zip(levels, (summaries(part, s) for s in SEGMENTS)):
-                        # Rounding in the bound must not rule out an equal score.
-                        floor = best.least[block]
-                        slack = 1e-9 * (1 + np.abs(floor))
-                        if q is None:
-                            q, c = np.nonzero(level[block] @ own.T >= np.where(np.isinf(floor), floor, floor - slack)[:, None])
-                        else:
-                            bound = np.einsum("ij,ij->i", level[block][q], own[c])
-                            keep = bound >= np.where(np.isinf(floor), floor, floor - slack)[q]
-                            q, c = q[keep], c[keep]
-                    other = ids[block][q] != part_ids[c]
-                    q, c = q[other], c[other]
-                    if len(q):
-                        best.add(q + b, _products(queries[block][q], part[c]), part_ids[c])
-        query, score, found = best.rows
-        yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(found), pa.array(score)], ["query_id", "id", "score"])
+            for a in range(0, len(vectors), VECTOR_BLOCK):
+                part = vectors[a:a + VECTOR_BLOCK]
+                levels = [summaries(part, s) for s in SEGMENTS]
+                for block in blocks:
+                    block.compare(own_ids[a:a + VECTOR_BLOCK], part, levels)
+        for block in blocks:
+            query, score, found = block.rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.ids[query]), pa.array(found), pa.array(score)], ["query_id", "id", "score"]
+            )
 
     return run
 
