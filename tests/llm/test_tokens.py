@@ -20,7 +20,6 @@ ODD = [
 
 def plain_ids(texts):
     plain = Tokenizer.from_file(tokenizer_path())
-    plain.encode_special_tokens = True
     return [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -39,6 +38,11 @@ def test_pieces_give_the_tokenizers_ids():
     assert [x.tolist() for x in encode.encode(ODD)] == plain_ids(ODD)
 
 
+def test_added_tokens_keep_their_ids():
+    ids = PieceEncoder(tokenizer_path()).encode(["end <|endoftext|> next", "end next"])
+    assert len(ids[0]) == 4 and 50256 in ids[0] and 50256 not in ids[1]
+
+
 @pytest.mark.parametrize("counts", [[0, 5], [3, 3, 3], [2 ** k for k in range(40)], [0, 0]])
 def test_code_lengths(counts):
     lengths = token_files.code_lengths(np.array(counts))

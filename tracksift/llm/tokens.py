@@ -5,6 +5,9 @@ visible character follows, so a text's ids are those of its pieces in order.
 Each worker keeps the ids of pieces it has met and asks the tokenizer only for
 new ones; the dictionary starts anew when it reaches its size limit, so memory
 stays bounded and results never depend on it.
+
+Tokens that the file adds to its vocabulary, such as an end-of-text mark, keep
+their own ids wherever a text spells them out; such texts go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -50,7 +53,8 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self._pieces: dict[str, bytes] = {}
@@ -84,9 +88,15 @@ class PieceEncoder:
             parts.append(ids)
         self._pieces[plain[at]] = b"".join(parts)
 
+    def _split(self, text: str) -> list[str]:
+        """The pieces of a text; one that holds an added token is a single piece."""
+        if self._added.search(text):
+            return [text]
+        return _CUT.split(text) if _SPACE_KEPT.search(text) else text.split(" ")
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text; a null text has none."""
-        split = [_CUT.split(t) if _SPACE_KEPT.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        split = [self._split(t or "") for t in texts]
         heads = self._tokenizer.encode_batch([s[0] for s in split], add_special_tokens=False)
         out = []
         known = self._pieces
