@@ -20,3 +20,14 @@ def test_notices_and_inheritance(spark):
         ("far.py", "CC-BY-NC-4.0", "CC-BY-NC-4.0", None),
     ], key=str)
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_neighbours_and_table_size_change_nothing(spark):
+    notices = [
+        ("a.py", "Released under the MIT License by Acme."),
+        ("b.py", "Copyright 2020 Jane Doe. Licensed under the Apache\n# License, Version 2.0. All rights reserved."),
+    ]
+    for n in (10, 20_000):
+        plain = spark.range(n).selectExpr("concat(id, '.txt') path", "concat('plain words of file ', id) text")
+        found = scan_licenses(spark.createDataFrame(notices, "path string, text string").union(plain)).where("own_license is not null")
+        assert sorted((r.path, r.own_license, r.score) for r in found.collect()) == [("a.py", "MIT", 1.0), ("b.py", "Apache-2.0", 1.0)]

@@ -1,10 +1,12 @@
 """Licences of files: TF-IDF similarity to templates, then inheritance by directory.
 
-Every line of a file is compared with short licence notices by the cosine of
-their TF-IDF vectors; the best line above the threshold gives the file's own
-licence.  A file without one takes that of the nearest directory above it that
-holds a licence file.  Document frequencies are counted over all files, for the
-words of the templates; other words weigh as if no file had them.
+Short licence notices are compared with every run of as many words in a file, by
+the cosine of their TF-IDF vectors, so what stands beside a notice, or a line
+break inside it, changes nothing; the best run above the threshold gives the
+file's own licence.  A file without one takes that of the nearest directory above
+it that holds a licence file.  Document frequencies of all words are counted over
+all files.  Only the templates' words go to every task: runs that hold other words
+and may still reach the threshold get those words' weights by a join.
 
 Directories, not files, are expanded into their ancestors, so a directory with
 very many files is looked up once; joining files to directories is left to
@@ -18,7 +20,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log, sqrt
 
@@ -41,6 +43,12 @@ TEMPLATES = {
 }
 _TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
+_BEST = pa.struct([("score", pa.float64()), ("name", pa.string())])
+_UNSURE = pa.list_(pa.struct([
+    ("name", pa.string()), ("product", pa.float64()), ("squares", pa.float64()),
+    ("others", pa.list_(pa.struct([("term", pa.string()), ("times", pa.int64())]))),
+]))
+
 
 def terms(line: str) -> list[str]:
     """Words and version numbers of a line in lower case."""
@@ -52,43 +60,50 @@ def weights(frequencies: dict[str, int], files: int) -> dict[str, float]:
 
 
 class Matcher:
-    """Compares lines with the templates."""
-
-    def __init__(self, templates: dict[str, str], idf: dict[str, float], rare: float, threshold: float):
-        self.idf, self.rare, self.threshold = idf, rare, threshold
-        self.vectors = {name: self._vector(text) for name, text in templates.items()}
-        # A line at the threshold shares a term; terms that few files have are looked for first.
-        telling = {t for v in self.vectors.values() for t in sorted(v, key=v.get)[-max(1, len(v) // 2):]}
-        self.telling = re.compile("|".join(sorted(map(re.escape, telling))))
-
-    def _vector(self, text: str) -> dict[str, float]:
-        found = {t: n * self.idf.get(t, self.rare) for t, n in Counter(terms(text)).items()}
-        size = sqrt(sum(w * w for w in found.values()))
-        return {t: w / size for t, w in found.items()}
-
-    def best(self, text: str | None) -> tuple[str | None, float | None]:
-        """The licence whose notice a line of the text comes nearest to."""
-        top = (0.0, "")
-        lower, at = (text or "").lower(), 0
-        while hit := self.telling.search(lower, at):
-            begin, end = lower.rfind("\n", 0, hit.start()) + 1, lower.find("\n", hit.start())
-            at = len(lower) if end < 0 else end
-            line = self._vector(lower[begin:at])
-            for name, vector in self.vectors.items():
-                top = max(top, (round(sum(w * line.get(t, 0.0) for t, w in vector.items()), 6), name))
-        return (top[1], top[0]) if top[0] >= self.threshold else (None, None)
-
-
-def _frequencies(vocabulary: frozenset[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, files = Counter(), 0
-        for batch in batches:
-            files += len(batch)
-            for text in batch.column("text").to_pylist():
-                total.update(vocabulary.intersection(terms(text or "")))
-        total[""] = files
-        yield pa.RecordBatch.from_arrays([pa.array(total.keys()), pa.array(total.values(), pa.int64())], ["term", "n"])
-    return run
+    """Compares runs of words with the templates; idf holds the weights of the templates' words."""
+
+    def __init__(self, templates: dict[str, str], idf: dict[str, float], threshold: float):
+        self.idf, self.threshold = idf, threshold
+        self.vectors, self.lengths, self.told_by = {}, {}, defaultdict(list)
+        for name, text in templates.items():
+            found = {t: n * idf[t] for t, n in Counter(terms(text)).items()}
+            size = sqrt(sum(w * w for w in found.values()))
+            self.vectors[name] = vector = {t: w / size for t, w in found.items()}
+            self.lengths[name] = len(terms(text))
+            # A run that shares only the lightest terms, up to this sum, stays below the threshold.
+            below = 0.0
+            for term in sorted(vector, key=vector.get):
+                below += vector[term] ** 2
+                if below >= threshold ** 2 - 1e-9:
+                    self.told_by[term].append(name)
+        self.telling = re.compile("|".join(sorted(map(re.escape, self.told_by))))
+
+    def compare(self, text: str | None) -> tuple[tuple[float, str], list[dict]]:
+        """The best score and licence among runs of known words, and other runs that may score higher."""
+        lower = (text or "").lower()
+        if not self.telling.search(lower):
+            return (0.0, ""), []
+        words, runs = _TERM.findall(lower), set()
+        for at, word in enumerate(words):
+            for name in self.told_by.get(word, ()):
+                last = max(0, len(words) - self.lengths[name])
+                runs.update((name, i) for i in range(min(last, max(0, at - self.lengths[name] + 1)), min(at, last) + 1))
+        top, unsure = (0.0, ""), {}
+        for name, begin in runs:
+            found = Counter(words[begin:begin + self.lengths[name]])
+            vector = self.vectors[name]
+            product = sum(n * self.idf[t] * vector[t] for t, n in found.items() if t in vector)
+            squares = sum((n * self.idf[t]) ** 2 for t, n in found.items() if t in self.idf)
+            others = sorted((t, n) for t, n in found.items() if t not in self.idf)
+            most = round(product / sqrt(squares + sum(n * n for _, n in others)), 6)  # no word weighs less than 1
+            if most < self.threshold:
+                continue
+            if others:
+                unsure[name, product, squares, tuple(others)] = most
+            else:
+                top = max(top, (most, name))
+        keys = ("name", "product", "squares", "others")
+        return top, [dict(zip(keys, run)) for run, most in unsure.items() if most >= top[0]]
 
 
 def scan_licenses(
@@ -97,24 +112,43 @@ def scan_licenses(
 ) -> DataFrame:
     """Per file: path, own_license, score, license, and the directory it is inherited from, if any."""
     texts = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
-    vocabulary = frozenset(t for notice in templates.values() for t in terms(notice))
+    vocabulary = sorted({t for notice in templates.values() for t in terms(notice)})
+    n_files = texts.count()
+    in_file = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), F.lit(0)))
+    counted = store(texts.select(F.explode(in_file).alias("term")).groupBy("term").agg(F.count("*").alias("n")), "word-frequencies")
     # One row for each template term.
-    counted = dict(texts.select("text").mapInArrow(_frequencies(vocabulary), "term string, n long").groupBy("term").sum("n").collect())
-    n_files = counted.pop("", 0)
-    idf = weights({t: counted.get(t, 0) for t in vocabulary}, n_files)
+    idf = weights(dict.fromkeys(vocabulary, 0) | dict(counted.where(F.col("term").isin(vocabulary)).collect()), n_files)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(templates, idf, log(1 + n_files) + 1, threshold)
+        matcher = Matcher(templates, idf, threshold)
         for batch in batches:
-            found = [matcher.best(t) for t in batch.column("text").to_pylist()]
+            found = [matcher.compare(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                ["path", "own_license", "score"],
+                [batch.column("file"), batch.column("path"), pa.array([{"score": s, "name": n} for (s, n), _ in found], _BEST),
+                 pa.array([[r | {"others": [{"term": t, "times": k} for t, k in r["others"]]} for r in runs] for _, runs in found], _UNSURE)],
+                ["file", "path", "best", "unsure"],
             )
 
-    own = store(texts.mapInArrow(match, "path string, own_license string, score double"), "own-licenses").withColumn(
-        "directory", F.regexp_replace("path", r"(^|/)[^/]*$", "")
+    compared = store(
+        texts.withColumn("file", F.monotonically_increasing_id()).mapInArrow(
+            match, "file long, path string, best struct<score: double, name: string>, unsure array<struct<"
+            "name: string, product: double, squares: double, others: array<struct<term: string, times: long>>>>",
+        ), "compared-files",
+    )
+    weight = F.log((1 + n_files) / (1 + F.col("n"))) + 1
+    weighed = (
+        compared.select("file", F.posexplode("unsure").alias("run", "of")).select("file", "run", "of.*")
+        .select("file", "run", "name", "product", "squares", F.explode("others").alias("other"))
+        .join(counted, F.col("other.term") == F.col("term"))
+        .groupBy("file", "run", "name", "product", "squares").agg(F.sum(F.pow(F.col("other.times") * weight, 2)).alias("more"))
+        .groupBy("file").agg(F.max(F.struct(F.round(F.col("product") / F.sqrt(F.col("squares") + F.col("more")), 6).alias("score"), "name")).alias("weighed"))
     )
+    best = F.greatest("best", "weighed")
+    own = store(
+        compared.select("file", "path", "best").join(weighed, "file", "left").select("path", best.alias("best")).select(
+            "path", *(F.when(F.col("best.score") >= threshold, F.col("best")[c]).alias(a) for c, a in (("name", "own_license"), ("score", "score")))
+        ), "own-licenses",
+    ).withColumn("directory", F.regexp_replace("path", r"(^|/)[^/]*$", ""))
     granted = store(
         own.where(F.col("path").rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
         .groupBy(F.col("directory").alias("ancestor"))
