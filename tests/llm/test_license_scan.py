@@ -31,3 +31,16 @@ def test_neighbours_and_table_size_change_nothing(spark):
         plain = spark.range(n).selectExpr("concat(id, '.txt') path", "concat('plain words of file ', id) text")
         found = scan_licenses(spark.createDataFrame(notices, "path string, text string").union(plain)).where("own_license is not null")
         assert sorted((r.path, r.own_license, r.score) for r in found.collect()) == [("a.py", "MIT", 1.0), ("b.py", "Apache-2.0", 1.0)]
+
+
+def test_versions_variants_and_tags(spark):
+    want = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "LGPL-3.0",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nlinked with version 3 of the GNU General Public License": "AGPL-3.0",
+        "SPDX-License-Identifier: Unheard-Of-9": None, "licensed under the GNU General Public License, version 7": None,
+    }
+    df = spark.createDataFrame([(str(i), text) for i, text in enumerate(want)], "path string, text string")
+    got = {r.path: r.own_license for r in scan_licenses(df).collect()}
+    assert [got[str(i)] for i in range(len(want))] == list(want.values())
