@@ -13,6 +13,7 @@ def test_equals_all_products(spark):
     vectors[7] *= 1e4
     rows = [(i, v.tolist(), "clash") for i, v in enumerate(vectors)]
     odd = [(1000, None, None), (1020, [1.0, None] * 5, None), (1040, [float("nan")] * 10, None), (1060, [float("inf")] * 10, None)]
+    odd += [(1080, [1e3] * 15, None), (1100, [1e3] * 5, None)]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string").repartition(5)
     got = {(r.query_id, r.rank): (r.id, r.score) for r in top_k(df, F.col("vec_id") % 20 == 0, "vec_id", "embedding", 20).collect()}
     want, whole = {}, vectors.astype(np.int64)

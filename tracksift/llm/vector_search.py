@@ -134,6 +134,8 @@ def top_k(vectors: DataFrame, is_query: Column, key: str, vector: str, k: int) -
         F.col(vector).isNotNull() & F.col(key).isNotNull() & (F.size(vector) > 0)
         & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     )
+    usual = usable.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    usable = usable.where(F.size(vector) == (usual["length"] if usual else 0))
     rows = usable.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
     queries = rows.where("asks").drop("asks")
     blocks = -(-queries.count() // QUERIES_AT_ONCE)
