@@ -17,7 +17,7 @@ from tracksift.sources.storage import store
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, lang="lang")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,3 +47,9 @@ def test_good_rows_come_back_unchanged(spark):
     assert kept.schema == df.schema
     assert [tuple(r) for r in kept.collect()] == rows[:2]
     assert rules.keep_good(df.limit(0)).count() == 0
+
+
+def test_stop_words_only_where_a_list_exists(spark):
+    russian = " ".join(f"слово{i}" for i in range(40))  # made up: clean but for its lack of listed stop words
+    df = spark.createDataFrame([(1, russian, "ru"), (2, russian, "en"), (3, russian, None), (4, russian, "de-AT")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in rules.keep_good(df, lang="lang").collect()] == [1]

@@ -5,6 +5,10 @@ words, symbols, stop words and lines, all built from Spark's own functions,
 so the filter is a map over the rows: no shuffle, no Python, and a hot source
 or a very long text changes nothing but its own row.
 
+Stop words are known for the languages in STOP_WORD_LANGUAGES.  Where a column
+names a text's language and it is another, the stop-word rule doesn't apply and
+its measure is null; texts without a stated language are held to it.
+
 Defined results: a null or empty text has no words, so every count is 0 and
 it fails the length rule; repeated rows are judged alike; an empty table gives
 an empty result.  Input columns beyond the key and the text never clash with
@@ -30,6 +34,7 @@ STOP_WORDS = (
     "le", "la", "les", "des", "et", "un", "une", "du", "en", "que", "est", "pour", "qui", "dans",
     "el", "los", "las", "de", "y", "por", "con", "una", "para", "del", "se", "no",
 )
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,7 @@ def _covered(starts: Column) -> Column:
     )
 
 
-def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
+def with_measures(df: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
     """The input rows packed as `row`, with the measures of their text beside them."""
     body = F.coalesce(F.col("row")[text], F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(NON_BLANK))
@@ -100,6 +105,8 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
             lambda i: F.xxhash64(*(F.get(F.col("word_hashes"), i + k) for k in range(WINDOW))),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
+    language = F.lower(F.substring_index(F.col("row")[lang], "-", 1)) if lang else F.lit(None).cast("string")
+    listed = F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(True))
     ratio = lambda a, b: F.when(b > 0, a / b).otherwise(F.lit(0.0))
     return (
         df.select(F.struct("*").alias("row"))
@@ -132,7 +139,7 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
             ratio(F.col("n_repeat_words"), F.col("n_words")).alias("repeated_share"),
             ratio(F.col("word_chars"), F.col("n_words")).alias("mean_word_length"),
             ratio(F.col("n_symbols"), F.col("n_words")).alias("symbols_per_word"),
-            ratio(F.col("n_stop_words"), F.col("n_words")).alias("stop_word_share"),
+            F.when(listed, ratio(F.col("n_stop_words"), F.col("n_words"))).alias("stop_word_share"),
             ratio(F.col("n_dup_lines"), F.col("n_lines")).alias("duplicate_line_share"),
             ratio(F.col("n_stuttered"), F.col("n_words")).alias("stuttered_share"),
         )
@@ -152,13 +159,13 @@ def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_compact(F.array(*(broken(rule) for rule in rules)))
 
 
-def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
     """The packed input rows with their measures and the rules they break."""
     # A column that depends on the task keeps later filters above this projection;
     # pushed below, they would repeat every measure's expression inside the others.
-    return with_measures(df, text).withColumns({"failed_rules": failed_rules(rules), "task": F.spark_partition_id()})
+    return with_measures(df, text, lang).withColumns({"failed_rules": failed_rules(rules), "task": F.spark_partition_id()})
 
 
-def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
     """The input rows, unchanged, whose text breaks no rule."""
-    return judge(df, text, rules).where((F.size("failed_rules") == 0) & (F.col("task") >= 0)).select("row.*")
+    return judge(df, text, rules, lang).where((F.size("failed_rules") == 0) & (F.col("task") >= 0)).select("row.*")

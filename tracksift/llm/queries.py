@@ -40,7 +40,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length, symbol and repetition counts and whether the quality rules keep it."""
-    judged = quality_rules.judge(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), lang="lang")
     base = F.exists("failed_rules", lambda r: r.isin("too_short", "repeated_passages"))
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
