@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracksift.llm import (
     language_quality,
+    lexical_search,
     near_duplicates,
     packing,
     quality_rules,
@@ -109,3 +110,9 @@ def language_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     trusted = store(documents.join(good, "doc_id"), "trusted-texts")
     return language_quality.judge(documents, trusted).select("row.doc_id", "row.lang", "perplexity", "limit", "kept")
+
+
+def lexical_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the words they share."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(documents, _table(spark, data_dir, "benchmark"))
