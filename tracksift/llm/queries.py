@@ -11,6 +11,7 @@ from tracksift.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    shingle_join,
     source_mix,
     token_files,
     toxicity,
@@ -78,6 +79,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of documents that share nine tenths of their 3-word shingles."""
+    return shingle_join.join_similar(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def labels_to_learn_from(labels: DataFrame) -> DataFrame:
     """Labels but for a fifth, by a hash of the key, that is held out to measure accuracy."""
     return labels.where(~_held_out())
