@@ -31,19 +31,26 @@ def events_df(spark, rows):
     return spark.createDataFrame(data, EVENT_SCHEMA)
 
 
-def test_split_on_gap(spark):
+def test_sessions_of_interleaved_actors(spark):
+    # Made-up requests of two agents behind one address; only the reader pauses for too long.
     ev = events_df(spark, [
-        ("2026-01-01 10:00:00", "1.1.1.1", "UA1", "/a", None, 200, False),
-        ("2026-01-01 10:05:00", "1.1.1.1", "UA1", "/b", None, 200, False),
-        ("2026-01-01 10:40:01", "1.1.1.1", "UA1", "/c", None, 200, False),
+        ("2026-03-07 23:41:10", "10.8.0.3", "Reader", "/news", None, 200, False),
+        ("2026-03-07 23:52:00", "10.8.0.3", "Feed", "/feed", None, 200, False),
+        ("2026-03-08 00:11:10", "10.8.0.3", "Reader", "/news/2", None, 200, False),
+        ("2026-03-08 00:20:00", "10.8.0.3", "Feed", "/feed", None, 304, False),
+        ("2026-03-08 07:00:00", "10.8.0.3", "Reader", "/", None, 200, False),
+        ("2026-03-08 07:00:45", "10.8.0.3", "Reader", "/news", None, 200, False),
     ])
-    out = sessions.sessionize(ev).orderBy("event_time").collect()
-    assert [r.event_order_in_session for r in out] == [1, 2, 1]
-    assert [r.is_new_session for r in out] == [1, 0, 1]
-    assert [r.session_sequence for r in out] == [1, 1, 2]
-    assert out[1].gap_from_prev_request_sec == 300 and out[2].gap_from_prev_request_sec == 2101
-    assert out[0].prev_event_time is None and out[0].gap_from_prev_request_sec is None
-    assert out[0].session_event_count == 2 and out[0].session_duration_sec == 300
+    out = {(r.user_agent, r.event_time.strftime("%d %H:%M:%S")): r for r in sessions.sessionize(ev).collect()}
+    places = {at: (r.session_sequence, r.event_order_in_session) for at, r in out.items()}
+    assert places == {
+        ("Reader", "07 23:41:10"): (1, 1), ("Reader", "08 00:11:10"): (1, 2),
+        ("Reader", "08 07:00:00"): (2, 1), ("Reader", "08 07:00:45"): (2, 2),
+        ("Feed", "07 23:52:00"): (1, 1), ("Feed", "08 00:20:00"): (1, 2),
+    }
+    crossing = out["Reader", "08 00:11:10"]
+    assert crossing.session_date == dt.date(2026, 3, 7) and crossing.session_duration_sec == 1800
+    assert out["Reader", "08 07:00:00"].gap_from_prev_request_sec == 24530
 
 
 def test_exact_timeout_continues(spark):
@@ -58,20 +65,20 @@ def test_exact_timeout_continues(spark):
     assert out[0].session_id == hashlib.sha256(b"1.1.1.1||1").hexdigest()
 
 
-def test_features_three_events(spark):
+def test_features_of_a_page_with_its_assets(spark):
+    # Made-up visit: one page requested twice, its images and style sheet, one of them gone.
     ev = events_df(spark, [
-        ("2026-01-01 10:00:00", "1.1.1.1", "UA1", "/a", None, 200, False),
-        ("2026-01-01 10:05:00", "1.1.1.1", "UA1", "/b.png", "https://r/", 200, True),
-        ("2026-01-01 10:10:00", "1.1.1.1", "UA1", "/c", None, 404, False),
+        ("2026-03-05 08:30:00", "10.8.0.9", None, "/shop", "https://search.example/", 200, False),
+        ("2026-03-05 08:30:03", "10.8.0.9", None, "/shop.css", "/shop", 200, True),
+        ("2026-03-05 08:30:03", "10.8.0.9", None, "/img/1.png", "/shop", 410, True),
+        ("2026-03-05 08:30:04", "10.8.0.9", None, "/img/2.png", "/shop", 200, True),
+        ("2026-03-05 08:34:00", "10.8.0.9", None, "/shop", None, 200, False),
     ])
-    f = features.session_features(sessions.sessionize(ev)).collect()[0]
-    assert f.request_count == 3 and f.session_duration_sec == 600
-    assert f.requests_per_minute == pytest.approx(0.3)
-    assert (f.unique_paths, f.unique_path_templates) == (3, 3)
-    assert f.missing_referer_ratio == pytest.approx(2 / 3)
-    assert f.status_4xx_ratio == pytest.approx(1 / 3)
-    assert f.mean_inter_request_gap == pytest.approx(300.0)
-    assert f.html_to_asset_ratio == pytest.approx(2.0)
+    f = features.session_features(sessions.sessionize(ev)).first()
+    assert (f.request_count, f.session_duration_sec, f.unique_paths) == (5, 240, 4)
+    assert f.requests_per_minute == 1.25 and f.mean_inter_request_gap == 60.0
+    assert f.missing_referer_ratio == f.status_4xx_ratio == 0.2
+    assert f.html_to_asset_ratio == pytest.approx(2 / 3)
 
 
 def test_single_request_and_gap_scope(spark):
@@ -113,106 +120,6 @@ QUIET = dict(
 )
 
 
-SCHEMA = (
-    "source_file string, line_no bigint, event_time timestamp, event_date date, src_ip string, "
-    "user_agent string, path string, path_template string, referer string, status_code int, "
-    "is_asset boolean, line_hash string"
-)
-
-
-def events_df(spark, rows):
-    """rows: (time, ip, agent, path, referer, status, is_asset)."""
-    data = []
-    for i, (t, ip, ua, path, ref, status, asset) in enumerate(rows):
-        ts = dt.datetime.fromisoformat(t)
-        data.append(("f.log", i + 1, ts, ts.date(), ip, ua, path, path, ref, status, asset, f"h{i:04d}"))
-    return spark.createDataFrame(data, EVENT_SCHEMA)
-
-
-def test_split_on_gap(spark):
-    ev = events_df(spark, [
-        ("2026-01-01 10:00:00", "1.1.1.1", "UA1", "/a", None, 200, False),
-        ("2026-01-01 10:05:00", "1.1.1.1", "UA1", "/b", None, 200, False),
-        ("2026-01-01 10:40:01", "1.1.1.1", "UA1", "/c", None, 200, False),
-    ])
-    out = sessions.sessionize(ev).orderBy("event_time").collect()
-    assert [r.event_order_in_session for r in out] == [1, 2, 1]
-    assert [r.is_new_session for r in out] == [1, 0, 1]
-    assert [r.session_sequence for r in out] == [1, 1, 2]
-    assert out[1].gap_from_prev_request_sec == 300 and out[2].gap_from_prev_request_sec == 2101
-    assert out[0].prev_event_time is None and out[0].gap_from_prev_request_sec is None
-    assert out[0].session_event_count == 2 and out[0].session_duration_sec == 300
-
-
-def test_exact_timeout_continues(spark):
-    ev = events_df(spark, [
-        ("2026-01-01 10:00:00", "1.1.1.1", None, "/a", None, 200, False),
-        ("2026-01-01 10:30:00", "1.1.1.1", None, "/a", None, 200, False),
-        ("2026-01-01 11:00:01", "1.1.1.1", None, "/a", None, 200, False),
-    ])
-    out = sessions.sessionize(ev).orderBy("event_time").collect()
-    assert [r.session_sequence for r in out] == [1, 1, 2]
-    import hashlib
-    assert out[0].session_id == hashlib.sha256(b"1.1.1.1||1").hexdigest()
-
-
-def test_features_three_events(spark):
-    ev = events_df(spark, [
-        ("2026-01-01 10:00:00", "1.1.1.1", "UA1", "/a", None, 200, False),
-        ("2026-01-01 10:05:00", "1.1.1.1", "UA1", "/b.png", "https://r/", 200, True),
-        ("2026-01-01 10:10:00", "1.1.1.1", "UA1", "/c", None, 404, False),
-    ])
-    f = features.session_features(sessions.sessionize(ev)).collect()[0]
-    assert f.request_count == 3 and f.session_duration_sec == 600
-    assert f.requests_per_minute == pytest.approx(0.3)
-    assert (f.unique_paths, f.unique_path_templates) == (3, 3)
-    assert f.missing_referer_ratio == pytest.approx(2 / 3)
-    assert f.status_4xx_ratio == pytest.approx(1 / 3)
-    assert f.mean_inter_request_gap == pytest.approx(300.0)
-    assert f.html_to_asset_ratio == pytest.approx(2.0)
-
-
-def test_single_request_and_gap_scope(spark):
-    ev = events_df(spark, [
-        ("2026-01-01 09:00:00", "2.2.2.2", "UA", "/x", None, 200, False),
-        ("2026-01-01 10:00:00", "1.1.1.1", "UA", "/a", None, 200, False),
-        ("2026-01-01 11:00:00", "1.1.1.1", "UA", "/a", None, 200, False),
-        ("2026-01-01 11:00:01", "1.1.1.1", "UA", "/a", None, 200, False),
-    ])
-    sz = sessions.sessionize(ev)
-    actor = {r.src_ip + str(r.session_date): r for r in features.session_features(sz).collect()
-             if r.src_ip == "2.2.2.2"}
-    single = list(actor.values())[0]
-    assert single.session_duration_sec == 0 and single.requests_per_minute == 1.0
-    assert single.mean_inter_request_gap is None and single.html_to_asset_ratio is None
-    second = [r for r in features.session_features(sz).collect()
-              if r.src_ip == "1.1.1.1" and r.request_count == 2][0]
-    assert second.mean_inter_request_gap == pytest.approx(1800.5)
-    in_session = [r for r in features.session_features(sz, Settings(gap_scope="session")).collect()
-                  if r.src_ip == "1.1.1.1" and r.request_count == 2][0]
-    assert in_session.mean_inter_request_gap == pytest.approx(1.0)
-
-
-def test_rate_keeps_division_order(spark):
-    seconds = [2 * i for i in range(22)] + [46]
-    rows = [(f"2026-01-01 10:00:{s:02d}", "1.1.1.1", "UA", "/a", None, 200, False) for s in seconds]
-    f = features.session_features(sessions.sessionize(events_df(spark, rows))).collect()[0]
-    assert f.session_duration_sec == 46 and f.request_count == 23
-    assert f.requests_per_minute < 30
-
-
-def enriched_row(**over):
-    base = dict(
-        session_id="s1", session_date=dt.date(2026, 1, 1), src_ip="1.1.1.1", user_agent="UA1",
-        session_start_ts=dt.datetime(2026, 1, 1, 10), request_count=10, requests_per_minute=5.0,
-        session_duration_sec=120, unique_paths=8, unique_path_templates=6, missing_referer_ratio=0.5,
-        html_to_asset_ratio=1.5, status_4xx_ratio=0.0, mean_inter_request_gap=5.0, hostname=None,
-        has_hostname=False, is_known_bot_domain=False, is_known_bot_ua=False,
-    )
-    base.update(over)
-    return base
-
-
 SCHEMA = (
     "session_id string, session_date date, src_ip string, user_agent string, session_start_ts timestamp, "
     "request_count bigint, requests_per_minute double, session_duration_sec bigint, unique_paths bigint, "

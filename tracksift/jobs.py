@@ -17,9 +17,12 @@ from tracksift.config import Settings
 from tracksift.functions import parsing as P
 from tracksift.operators import (
     approx,
+    clients,
     enrich,
+    features,
     learning,
     parse,
+    probing,
     quality,
     reports,
     routing,
@@ -170,6 +173,28 @@ def repeat_offender_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.repeat_offender_ips(whole_log(spark, data_dir).scored)
 
 
+def probing_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that request nearly the same failing paths, as scanners spread over many addresses do."""
+    return probing.probing_groups(whole_log(spark, data_dir).events)
+
+
+def session_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session with what its address did on earlier dates."""
+    return clients.session_history(whole_log(spark, data_dir).keep("scored").scored)
+
+
+def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page sequences by which sessions enter and move through the site, per risk band."""
+    w = whole_log(spark, data_dir).keep("sessionized")
+    return clients.entry_paths(w.sessionized, w.scored)
+
+
+def crawler_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose user agent claims to be a known crawler, checked against their hostname."""
+    w = whole_log(spark, data_dir)
+    return clients.crawler_identity(w.scored, w.tables.bot_signatures, w.bot_agents)
+
+
 # -- summaries and reports ----------------------------------------------------
 
 
@@ -241,7 +266,9 @@ def top_quarantine_errors(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each log dataset per date."""
-    w = whole_log(spark, data_dir).keep("sessionized", "features", "scored")
+    w = whole_log(spark, data_dir)
+    w.sessionized = w.sessionized.select(*features.INPUT)
+    w.keep("sessionized", "features", "scored")
     parts = [
         quality.row_counts(routing.routed(w.routed_tags), "routed_lines", "dt"),
         quality.row_counts(routing.rejected(w.routed_tags), "raw_rejects", None),
@@ -507,6 +534,15 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: str | None = No
     return ingest.result()
 
 
+def late_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each date's published figures change as log files arrive, some of them days late."""
+    from tracksift.plans.revisions import FileRevisions
+
+    t = LogTables.load(spark, data_dir)
+    revisions = FileRevisions(spark, work_dir(spark, "late_file_revisions"), t.host_lookup, t.bot_signatures)
+    return revisions.apply(t.access_lines, t.log_files)
+
+
 def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-of-two histogram of request gaps per actor, bots apart, for tuning the timeout."""
     w = whole_log(spark, data_dir)

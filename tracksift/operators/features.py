@@ -9,6 +9,13 @@ from tracksift import schemas
 from tracksift.config import Settings
 
 
+#: What session features are made of.
+INPUT = (
+    "src_ip", "user_agent", "path", "path_template", "referer", "status_code", "is_asset", "session_date", "session_id",
+    "session_start_ts", "session_duration_sec", "gap_from_prev_request_sec", "is_new_session",
+)
+
+
 def request_flags(events: DataFrame) -> DataFrame:
     """Per-request 0/1 flags: page (non-asset), asset, missing referer, 4xx."""
     return events.select(

@@ -117,10 +117,10 @@ def context_distribution(scored: DataFrame, date: str | None = None) -> DataFram
     )
 
 
-def top_suspicious_sessions(scored: DataFrame, n: int = 10) -> DataFrame:
-    """The n flagged sessions with the highest score, then request rate."""
+def top_suspicious_sessions(scored: DataFrame, n: int = 10, include_benign: bool = False) -> DataFrame:
+    """The n flagged (or of all) sessions with the highest score, then request rate."""
     return (
-        flagged(scored)
+        (scored if include_benign else flagged(scored))
         .orderBy(
             F.desc("rule_score"),
             F.desc("requests_per_minute"),

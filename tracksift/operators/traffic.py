@@ -112,7 +112,7 @@ def hourly_flagged_share(sessionized: DataFrame, scored: DataFrame) -> DataFrame
 
     Requests are summed per session and hour before the join.
     """
-    per_hour = sessionized.groupBy("session_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+    per_hour = sessionized.groupBy("session_id", utc_hour(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )
     bands = scored.select("session_id", (F.col("risk_band") != "benign").alias("is_flagged"))

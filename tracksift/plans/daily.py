@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksift.config import Settings
+from tracksift.functions.parsing import parse_log_time, time_token
 from tracksift.operators import enrich, features, parse, quality, routing, rules, sessions, summaries
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read, replace_all, replace_dates
@@ -129,22 +131,32 @@ class DailyRunner:
         replace_dates(self.spark, rejects, self.layout, D.QUARANTINED_RAW_EVENTS, dates)
 
     def _events_with_lookback(self, dates: list[str]) -> DataFrame:
-        """Written events of `dates` and of the day before each of them.
+        """Written events of `dates` and of the last `timeout` seconds before each of them.
 
-        A look-back day that was never written is parsed from its routed
-        lines instead, so a date run alone still sees the evening before;
+        Only that stretch of a look-back day is read.  A day that was never
+        written is parsed from its routed lines instead, again only the lines
+        of that stretch, so a date run alone still sees the evening before;
         one whose own run failed before it published events has none.
         """
-        days = sorted(set(dates) | {_shift(d, -1) for d in dates})
-        written = read(self.spark, self.layout, D.NORMALIZED_EVENTS, days)
-        present = {
-            str(r[0]) for r in written.select("event_date").distinct().collect()
-        }
-        missing = [d for d in days if d not in present and d not in dates and d not in self.failed_dates]
+        timeout = self.settings.session_timeout_seconds
+        before = sorted({_shift(d, -1) for d in dates} - set(dates))
+        events = read(self.spark, self.layout, D.NORMALIZED_EVENTS, dates)
+        if not before:
+            return events
+        earlier = read(self.spark, self.layout, D.NORMALIZED_EVENTS, before)
+        present = {str(r[0]) for r in earlier.select("event_date").distinct().collect()}
+        # Plain comparisons with the time, which reach the scan.
+        ends = [_midnight(_shift(day, 1)) for day in before]
+        at = lambda second: F.timestamp_seconds(F.lit(second))
+        evenings = [(F.col("event_time") >= at(end - timeout)) & (F.col("event_time") < at(end)) for end in ends]
+        events = events.unionByName(earlier.where(reduce(Column.__or__, evenings)))
+        missing = [d for d in before if d not in present and d not in self.failed_dates]
         if not missing:
-            return written
-        fresh = parse.events(self._parsed_days(missing), self.settings.template_families)
-        return written.unionByName(materialize(fresh.where(_in("event_date", missing))))
+            return events
+        second = F.unix_seconds(parse_log_time(time_token(F.col("raw_line")))) % 86400
+        evening = read(self.spark, self.layout, D.RAW_LOGS, missing).where(second >= 86400 - timeout)
+        fresh = parse.events(parse.tag_lines(spread(evening)), self.settings.template_families)
+        return events.unionByName(materialize(fresh.where(_in("event_date", missing))))
 
     def sessionize(self, dates: list[str]) -> None:
         replace_dates(
@@ -336,6 +348,11 @@ def publish_log_files(
     return runner.scored(dates)
 
 
+def _midnight(day: str) -> int:
+    """Epoch second at which a date starts in UTC."""
+    return (dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days * 86400
+
+
 def _shift(day: str, days: int) -> str:
     return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
 

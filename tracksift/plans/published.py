@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksift.operators.reports import top_suspicious_sessions
 from tracksift.plans.daily import RunOutcome
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read
@@ -58,7 +60,7 @@ def review(spark: SparkSession, layout: Layout, date: str) -> DataFrame:
     """Volumes, session grain, rejects, risk bands and context tags of one published date.
 
     Returns (section, item, value).  Rejects are counted over all dates; a
-    dataset that was never written counts 0.
+    dataset that was never written counts 0; missing_datasets names it.
     """
     count = F.count(F.lit(1))
     rejects = read(spark, layout, D.QUARANTINED_RAW_EVENTS)
@@ -72,3 +74,27 @@ def review(spark: SparkSession, layout: Layout, date: str) -> DataFrame:
     parts.append(_items(rejects, "quarantine", "error_type"))
     parts += [_items(scored, column, column) for column in ("risk_band", "context_tag")]
     return reduce(DataFrame.unionByName, parts)
+
+
+def missing_datasets(spark: SparkSession, layout: Layout) -> list[str]:
+    """Names of the reviewed datasets that were never written."""
+    def written(path: str) -> bool:
+        try:
+            spark.read.format("binaryFile").load(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    return [ds.name for ds in (*COUNTED, D.QUARANTINED_RAW_EVENTS) if not written(layout.path(ds))]
+
+
+def review_sessions(spark: SparkSession, layout: Layout, date: str, n: int = 10, include_benign: bool = False) -> DataFrame:
+    """The most suspicious sessions that were published for a date, benign ones among them if asked for."""
+    return top_suspicious_sessions(read(spark, layout, D.SUSPICIOUS_SESSIONS, [date]), n, include_benign)
+
+
+def review_summary(spark: SparkSession, layout: Layout, date: str) -> DataFrame:
+    """The abuse summary that was published for a date."""
+    return read(spark, layout, D.DAILY_ABUSE_SUMMARY, [date])
