@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tracksift.llm import packing, token_files
+from tracksift.llm import packing, token_files, tokens
 from tracksift.llm.tokens import PieceEncoder, tokenizer_path
 from tracksift.sources.storage import work_dir
 
@@ -75,6 +75,14 @@ def test_empty_token_files(spark):
     assert packing.pack(df, tokenizer_path(), end_id=0).count() == 0
 
 
+def test_a_full_dictionary_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 40)
+    monkeypatch.setattr(tokens, "PATIENCE", 3)
+    texts = corpus() * 2
+    encode = tokens.PieceEncoder(tokenizer_path())
+    assert [x.tolist() for x in encode.encode(texts)] == plain_ids(texts)
+
+
 def test_patterns_leave_little_stock():
     pick = np.random.default_rng(1)
     demand = np.append(pick.integers(1000, 2000, 32), np.zeros(32, int))

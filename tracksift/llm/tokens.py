@@ -2,9 +2,11 @@
 
 Byte-level vocabularies never join what stands on both sides of a space that a
 visible character follows, so a text's ids are those of its pieces in order.
-Each worker keeps the ids of pieces it has met and asks the tokenizer only for
-new ones; the dictionary starts anew when it reaches its size limit, so memory
-stays bounded and results never depend on it.
+Each worker keeps the ids of pieces it has met and works out only those of new
+ones, from units that many pieces share.  Frequent pieces come early, so a full
+dictionary is kept as it is and other pieces are worked out each time; it starts
+anew only after very many of them, when the texts have changed.  Memory stays
+bounded and results never depend on the dictionary.
 
 Tokens that the file adds to its vocabulary, such as an end-of-text mark, keep
 their own ids wherever a text spells them out; such texts go to the tokenizer whole.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +25,8 @@ from tokenizers import Tokenizer
 
 #: Pieces, and units of pieces, that a worker remembers at most: about 100 MB each.
 REMEMBERED = 500_000
+#: Unknown pieces after which a full dictionary starts anew, as a multiple of its size.
+PATIENCE = 8
 #: Characters tokenized at a time.
 SLICE_CHARS = 8_000_000
 
@@ -59,34 +64,48 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self._pieces: dict[str, bytes] = {}
         self._units: dict[str, bytes] = {}
+        self._unknown = 0
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces as they are when a space stands before them."""
-        if len(self._pieces) + len(pieces) > REMEMBERED:
-            self._pieces, self._units = {}, {}
+    def _ids_of(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces as they are when a space stands before them."""
+        out = {}
         plain = [p for p in pieces if " " not in p]
         spaced = [p for p in pieces if " " in p]
         for p, found in zip(spaced, self._tokenizer.encode_batch([" " + p for p in spaced], add_special_tokens=False)):
-            self._pieces[p] = self._packed(found.ids)
+            out[p] = self._packed(found.ids)
         if not plain:
-            return
-        if len(self._units) > REMEMBERED:
-            self._units = {}
+            return out
         tokenize, units, at, parts = self._tokenizer.model.tokenize, self._units, -1, []
         for unit in _UNITS.findall(" " + " ".join(plain)):
             if unit[0] == " ":  # a space begins each piece, and stands nowhere else
                 if at >= 0:
-                    self._pieces[plain[at]] = b"".join(parts)
+                    out[plain[at]] = b"".join(parts)
                 at, parts = at + 1, []
             ids = units.get(unit)
             if ids is None:
                 letters = unit.encode().decode("latin-1").translate(_LETTERS)
-                ids = units[unit] = self._packed([t.id for t in tokenize(letters)])
+                ids = self._packed([t.id for t in tokenize(letters)])
+                if len(units) < REMEMBERED:
+                    units[unit] = ids
             parts.append(ids)
-        self._pieces[plain[at]] = b"".join(parts)
+        out[plain[at]] = b"".join(parts)
+        return out
+
+    def _tail(self, pieces: list[str]) -> bytes:
+        """The ids of pieces, some of which are unknown."""
+        known = self._pieces
+        new = self._ids_of({p for p in pieces if p not in known})
+        if len(known) + len(new) <= REMEMBERED:
+            known.update(new)
+            return b"".join([known[p] for p in pieces])
+        out = b"".join([new[p] if p in new else known[p] for p in pieces])
+        self._unknown += len(new)
+        if self._unknown > PATIENCE * REMEMBERED:
+            self._pieces, self._units, self._unknown = {}, {}, 0
+        return out
 
     def _split(self, text: str) -> list[str]:
         """The pieces of a text; one that holds an added token is a single piece."""
@@ -99,17 +118,13 @@ class PieceEncoder:
         split = [self._split(t or "") for t in texts]
         heads = self._tokenizer.encode_batch([s[0] for s in split], add_special_tokens=False)
         out = []
-        known = self._pieces
         for head, pieces in zip(heads, split):
             del pieces[0]
+            known = self._pieces
             try:
                 tail = b"".join([known[p] for p in pieces])
             except KeyError:
-                self._learn({p for p in pieces if p not in known})
-                if self._pieces is not known:
-                    known = self._pieces
-                    self._learn({p for p in pieces if p not in known})
-                tail = b"".join([known[p] for p in pieces])
+                tail = self._tail(pieces)
             out.append(np.frombuffer(self._packed(head.ids) + tail, self.dtype))
         return out
 
