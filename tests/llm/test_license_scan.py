@@ -15,8 +15,8 @@ def test_notices_and_inheritance(spark):
     got = [(r.path, r.own_license, r.license, r.inherited_from) for r in scan_licenses(df).collect()]
     assert sorted(got, key=str) == sorted([
         ("LICENSE", "MIT", "MIT", None), ("a/LICENSE.txt", "GPL-3.0", "GPL-3.0", None), ("a/b/x.py", None, "GPL-3.0", "a"),
-        ("a/b/x.py", None, "GPL-3.0", "a"), ("a/b/y.py", "MIT", "MIT", None), ("c/z.py", None, "MIT", ""),
-        ("c/COPYING", None, "MIT", ""), ("top.py", None, "MIT", ""), (None, None, None, None), ("ab/w.py", None, "MIT", ""),
+        ("a/b/x.py", None, "GPL-3.0", "a"), ("a/b/y.py", "MIT", "MIT", None), ("c/z.py", None, "unknown", "c"),
+        ("c/COPYING", None, "unknown", "c"), ("top.py", None, "MIT", ""), (None, None, None, None), ("ab/w.py", None, "MIT", ""),
         ("far.py", "CC-BY-NC-4.0", "CC-BY-NC-4.0", None),
     ], key=str)
     assert scan_licenses(df.limit(0)).count() == 0

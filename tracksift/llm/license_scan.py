@@ -4,7 +4,7 @@ Short licence notices are compared with every run of as many words in a file, by
 the cosine of their TF-IDF vectors, so what stands beside a notice, or a line
 break inside it, changes nothing; the best run above the threshold gives the
 file's own licence.  A file without one takes that of the nearest directory above
-it that holds a licence file.  Document frequencies of all words are counted over
+it that holds a licence file; if no text there is known, its licence is UNKNOWN.  Document frequencies of all words are counted over
 all files.  Only the templates' words go to every task: runs that hold other words
 and may still reach the threshold get those words' weights by a join.
 
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tracksift.sources.storage import store
 
 THRESHOLD = 0.6
+UNKNOWN = "unknown"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 
 
@@ -215,9 +216,9 @@ def scan_licenses(
         ), "own-licenses",
     ).withColumn("directory", F.regexp_replace("path", r"(^|/)[^/]*$", ""))
     granted = store(
-        own.where(F.col("path").rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
+        own.where(F.col("path").rlike(LICENSE_FILE))
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.max(F.struct("score", "own_license"))["own_license"].alias("granted")), "licensed-directories",
+        .agg(F.coalesce(F.max(F.struct("score", "own_license"))["own_license"], F.lit(UNKNOWN)).alias("granted")), "licensed-directories",
     )
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
