@@ -46,7 +46,7 @@ def test_late_files_change_only_their_dates(spark):
 
     # A run that stops after its lines are stored and before its dates are published.
     stopped = FileRevisions(spark, root, lookup, signatures)
-    stopped.runner.run = lambda dates: (_ for _ in ()).throw(KeyboardInterrupt)
+    stopped.runner.publish = lambda dates: (_ for _ in ()).throw(KeyboardInterrupt)
     try:
         stopped.apply(lines, early)
     except KeyboardInterrupt:
@@ -64,6 +64,9 @@ def test_late_files_change_only_their_dates(spark):
         (day(8), day(5), 2, 7, 4),
     ]
 
+    manifests = read(spark, revisions.layout, D.MANIFESTS).select("process_date", "suspicious_session_rows")
+    assert sorted(map(tuple, manifests.collect())) == [(day(5), 4), (day(6), 1)]
+
     # The session that began at 23:45 goes on after midnight, so it left the next date.
     assert revisions.runner.scored(["2026-03-06"]).count() == 1
     at_once = Layout(tempfile.mkdtemp(prefix="tracksift-at-once-"))

@@ -284,8 +284,8 @@ class DailyRunner:
 
     # -- runs -----------------------------------------------------------
 
-    def run(self, dates: list[str]) -> RunOutcome:
-        """Run every stage for `dates`, then the audit."""
+    def publish(self, dates: list[str]) -> RunOutcome:
+        """Run every stage for `dates`; the audit is left to the caller."""
         outcome = RunOutcome(dates=sorted(dates))
         for stage in STAGES:
             try:
@@ -296,6 +296,11 @@ class DailyRunner:
                 outcome.error_message = f"{stage} failed: {exc}"
                 break
         outcome.completed_at = dt.datetime.now(dt.timezone.utc)
+        return outcome
+
+    def run(self, dates: list[str]) -> RunOutcome:
+        """Run every stage for `dates`, then the audit."""
+        outcome = self.publish(dates)
         self.audit(outcome)
         return outcome
 
