@@ -10,6 +10,8 @@ they wrote.  Dates default to 2026-03-04 and the range to the seven days
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from tracksift.functions import parsing as P
 from tracksift.operators import (
     approx,
     clients,
+    deliveries,
     enrich,
     features,
+    harvest,
     learning,
+    networks,
     parse,
     probing,
     quality,
+    rate_limit,
     reports,
     routing,
     summaries,
@@ -34,7 +40,7 @@ from tracksift.plans.daily import DailyRunner, date_range, prepare_raw_partition
 from tracksift.plans.whole_log import WholeLog
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read
-from tracksift.sources.storage import work_dir
+from tracksift.sources.storage import materialize, work_dir
 from tracksift.sources.tables import LogTables
 
 DEFAULT_DATE = "2026-03-04"
@@ -195,6 +201,44 @@ def crawler_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.crawler_identity(w.scored, w.tables.bot_signatures, w.bot_agents)
 
 
+def rate_limit_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a limit of 30 requests, regained one every two seconds, would have blocked."""
+    w = whole_log(spark, data_dir).keep("sessionized")
+    return rate_limit.blocked_clients(w.sessionized, w.scored)
+
+
+def network_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short list of networks to block that spares every client that isn't flagged."""
+    return networks.blocklist(whole_log(spark, data_dir).scored)
+
+
+def content_harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date by date, how much of each page family automated sessions have fetched so far."""
+    w = whole_log(spark, data_dir).keep("sessionized")
+    return harvest.harvest_progress(w.sessionized, w.scored)
+
+
+# -- deliveries -----------------------------------------------------------------
+
+
+def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours for which a server shipped no log, so that incomplete dates aren't taken for quiet ones."""
+    w = whole_log(spark, data_dir)
+    return deliveries.delivery_gaps(w.events, w.tables.log_files)
+
+
+def merge_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each request once where logs were shipped again, and show the sessions that had been inflated.
+
+    The merged lines are written by date, ready for a daily run, with a
+    quarantine of those without a readable time.
+    """
+    tables = LogTables.load(spark, data_dir)
+    merged = materialize(deliveries.merge_deliveries(tables.access_lines, tables.log_files))
+    prepare_raw_partitions(spark, merged, Layout(work_dir(spark, "merge_repeated_deliveries")))
+    return deliveries.inflated_sessions(WholeLog(tables).scored, WholeLog(replace(tables, access_lines=merged)).scored)
+
+
 # -- summaries and reports ----------------------------------------------------
 
 
