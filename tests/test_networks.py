@@ -51,4 +51,5 @@ def test_equals_a_search_over_all_networks(spark):
              pick.choice([None, "no_signal", "unresolved_host"]), pick.randrange(1, 50)) for ip in ips * 2 + odd]
     rows += [(ip, "high", "known_bot_candidate", 3) for ip in ips[5:90:20]]
     scored = spark.createDataFrame(rows, "src_ip string, risk_band string, context_tag string, request_count bigint")
-    assert {tuple(r) for r in blocklist(scored).collect()} == searched(rows)
+    got, want = {tuple(r) for r in blocklist(scored).collect()}, searched(rows)
+    assert (got - want, want - got) == (set(), set())

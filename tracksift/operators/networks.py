@@ -67,20 +67,26 @@ def _masked(hi: Column, lo: Column, prefix: Column) -> tuple[Column, Column]:
     )
 
 
-def _written(v6: Column, hi: Column, lo: Column) -> Column:
-    """An address in its standard spelling."""
+#: Runs of zero groups that IPv6 writes as '::', longest first.
+ZERO_RUNS = [":" + "0:" * n for n in range(8, 1, -1)]
+
+
+def _with_spelling(df: DataFrame) -> DataFrame:
+    """Add the standard spelling of the address in v6, hi and lo.
+
+    Each step is a column of its own, so that none is computed twice.
+    """
     dotted = lambda value: F.concat_ws(".", *[F.shiftright(value, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)])
-    groups = [F.lower(F.hex(F.shiftright(half, s).bitwiseAND(0xFFFF))) for half in (hi, lo) for s in (48, 32, 16, 0)]
-    text = F.concat(F.lit(":"), F.concat_ws(":", *groups), F.lit(":"))
-    short = text
-    for zeros in range(2, 9):  # the longest run of zero groups wins, and the first of equal ones
-        run = ":" + "0:" * zeros
-        at = F.instr(text, run)
-        cut = F.concat(F.substring(text, F.lit(1), at - 1), F.lit("::"), F.substring(text, at + len(run), F.lit(50)))
-        short = F.when(at > 0, cut).otherwise(short)
-    short = F.regexp_replace(F.regexp_replace(short, "^:(?!:)", ""), "(?<!:):$", "")
-    mapped = (hi == 0) & (F.shiftright(lo, 32) == 0xFFFF)
-    return F.when(~v6, dotted(F.shiftright(hi, 32))).when(mapped, F.concat(F.lit("::ffff:"), dotted(lo))).otherwise(short)
+    groups = [F.lower(F.hex(F.shiftright(half, s).bitwiseAND(0xFFFF))) for half in ("hi", "lo") for s in (48, 32, 16, 0)]
+    df = df.withColumn("_long", F.concat(F.lit(":"), F.concat_ws(":", *groups), F.lit(":")))
+    df = df.withColumn("_run", F.get(F.filter(F.array(*map(F.lit, ZERO_RUNS)), lambda run: F.contains("_long", run)), F.lit(0)))
+    at = F.position("_run", "_long")
+    cut = F.concat(F.substring("_long", F.lit(1), at - 1), F.lit("::"), F.substring("_long", at + F.length("_run"), F.lit(50)))
+    df = df.withColumn("_short", F.coalesce(cut, "_long"))
+    short = F.regexp_replace("_short", "^:(?!:)|(?<!:):$", "")
+    mapped = (F.col("hi") == 0) & (F.shiftright("lo", 32) == 0xFFFF)
+    text = F.when(~F.col("v6"), dotted(F.shiftright("hi", 32))).when(mapped, F.concat(F.lit("::ffff:"), dotted("lo"))).otherwise(short)
+    return df.withColumn("address", text).drop("_long", "_run", "_short")
 
 
 def blocklist(scored: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def blocklist(scored: DataFrame) -> DataFrame:
         "_below": F.last(spared, ignorenulls=True).over(near.rowsBetween(Window.unboundedPreceding, -1)),
         "_above": F.first(spared, ignorenulls=True).over(near.rowsBetween(1, Window.unboundedFollowing)),
     }).where("bad")
-    beyond = lambda other: F.coalesce(_shared(own, F.col(other)) + 1, F.lit(0))
+    beyond = lambda other: F.when(F.col(other).isNotNull(), _shared(own, F.col(other)) + 1).otherwise(0)
     rooms = rooms.withColumn("_room", F.greatest(widest, beyond("_below"), beyond("_above")))
     hi, lo = _masked(F.col("hi"), F.col("lo"), F.col("_room"))
     order = F.struct(F.col("hi") < 0, "hi", F.col("lo") < 0, "lo")
@@ -110,7 +116,7 @@ def blocklist(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("addresses"), F.sum("sessions").alias("sessions"), F.sum("requests").alias("requests"),
     )
     found = found.withColumn("prefix", F.least(_shared(F.col("low"), F.col("high")), F.when(F.col("v6"), 128).otherwise(32)))
-    base = _masked(F.col("low.hi"), F.col("low.lo"), F.col("prefix"))
-    return found.select(
-        F.concat_ws("/", _written(F.col("v6"), *base), F.col("prefix").cast("string")).alias("network"), "addresses", "sessions", "requests"
+    base_hi, base_lo = _masked(F.col("low.hi"), F.col("low.lo"), F.col("prefix"))
+    return _with_spelling(found.withColumns({"hi": base_hi, "lo": base_lo})).select(
+        F.concat_ws("/", "address", F.col("prefix").cast("string")).alias("network"), "addresses", "sessions", "requests"
     )
