@@ -53,6 +53,8 @@ class Settings:
         spread a very busy actor over more tasks.
     gap_scope: "actor" keeps the idle time before a session in its mean gap;
         "session" uses only gaps between requests of the same session.
+    events_per_date: a date run sessionizes only this many of its date's first
+        events, for a trial on a small machine; None takes all.
     """
 
     session_timeout_seconds: int = 1800
@@ -61,6 +63,7 @@ class Settings:
     risk_bands: RiskBands = field(default_factory=RiskBands)
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES
     gap_scope: str = "actor"
+    events_per_date: int | None = None
 
     def __post_init__(self) -> None:
         if self.session_timeout_seconds <= 0:
@@ -69,3 +72,5 @@ class Settings:
             raise ValueError("bucket_seconds must be in (0, session_timeout_seconds]")
         if self.gap_scope not in ("actor", "session"):
             raise ValueError("gap_scope must be 'actor' or 'session'")
+        if self.events_per_date is not None and self.events_per_date <= 0:
+            raise ValueError("events_per_date must be positive")

@@ -32,6 +32,7 @@ from tracksift.operators import (
     rate_limit,
     reports,
     routing,
+    sessions,
     summaries,
     traffic,
 )
@@ -510,6 +511,18 @@ def backfill_range(
     return r.scored(dates)
 
 
+def refit_rule_thresholds(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Fit the thresholds to the traffic of a published range and show how sessions change bands."""
+    from tracksift.plans.refit import refit_thresholds
+
+    dates = date_range(start, end)
+    r = _runner(spark, data_dir, "refit_rule_thresholds", dates)
+    require_all(r.run_range(dates))
+    return refit_thresholds(r, dates)
+
+
 def inspect_published_outputs(
     spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
@@ -526,8 +539,7 @@ def sample_day(
     """The first n events of one date in time order, for a small local run."""
     r = _runner(spark, data_dir, "sample_day", [date])
     r.parse([date])
-    events = read(spark, r.layout, D.NORMALIZED_EVENTS, [date])
-    return events.orderBy("event_time", "line_hash", "source_file", "line_no").limit(n)
+    return sessions.first_events(read(spark, r.layout, D.NORMALIZED_EVENTS, [date]), n)
 
 
 def daily_summary_listing(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksift import schemas
 from tracksift.config import RiskBands, Thresholds
+from tracksift.sources.storage import store
 
 RISK_BANDS = ("high", "medium", "low", "benign")
 CONTEXT_TAGS = ("known_bot_candidate", "unresolved_host", "no_context_signal")
@@ -95,3 +96,39 @@ def score_sessions(
 def flagged(scored: DataFrame) -> DataFrame:
     """Sessions that are not benign."""
     return scored.where(F.col("risk_band") != "benign")
+
+
+def fit_thresholds(features: DataFrame, one_in: int = 20, parts: int = 200) -> Thresholds:
+    """Thresholds at which each rule fires for as many sessions as it can, but at most one in `one_in`.
+
+    A threshold is one of the values that its feature takes; where even the most
+    extreme value is too common, the rule never fires.  Values are counted, then
+    cut into ranges with about equally many values each.  Only the range in which
+    a rule reaches its limit is looked at value by value.
+    """
+    rules = default_rules()
+    limit = features.count() // one_in
+    # Turned so that larger always means more suspicious.
+    turned = [F.col(r.feature).cast("double") * (1 if r.op == ">=" else -1) for r in rules]
+    values = store(
+        features.select(F.posexplode(F.array(*turned)).alias("rule", "value")).where("value is not null")
+        .groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n")), "feature-values",
+    )
+    edges = values.groupBy("rule").agg(F.percentile_approx("value", [i / parts for i in range(parts + 1)], 100 * parts).alias("edges"))
+    values = values.join(F.broadcast(edges), "rule").select(
+        "rule", "value", "n", F.size(F.filter("edges", lambda e: e <= F.col("value"))).alias("part")
+    )
+    above = Window.partitionBy("rule").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy("rule", "part").agg(F.sum("n").alias("all"), F.min("value").alias("least")).withColumn(
+        "above", F.coalesce(F.sum("all").over(above), F.lit(0))
+    )
+    whole = ranges.where(F.col("above") + F.col("all") <= limit).select("rule", F.col("least").alias("value"))
+    cut = ranges.where((F.col("above") <= limit) & (F.col("above") + F.col("all") > limit)).select("rule", "part", "above")
+    from_top = Window.partitionBy("rule").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    within = (
+        values.join(F.broadcast(cut), ["rule", "part"]).withColumn("fires", F.col("above") + F.sum("n").over(from_top))
+        .where(F.col("fires") <= limit).select("rule", "value")
+    )
+    found = dict(whole.unionByName(within).groupBy("rule").agg(F.min("value")).collect())  # one row for each rule
+    fitted = [found.get(i, float("inf")) * (1 if r.op == ">=" else -1) for i, r in enumerate(rules)]
+    return Thresholds(**{f.name: value for f, value in zip(fields(Thresholds), fitted)})

@@ -142,3 +142,23 @@ def sessionize(
         (F.col("_sess_end") - F.col("_sess_start")).cast("bigint").alias("session_duration_sec"),
     )
     return out
+
+
+def first_events(events: DataFrame, n: int) -> DataFrame:
+    """The first n events of every date, in the order in which sessions see them.
+
+    Counts per second tell in which second a date reaches n; only the events
+    of that second are put in order.
+    """
+    second = F.unix_seconds("event_time")
+    counts = events.groupBy("event_date", second.alias("_cut")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("event_date").orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        counts.withColumn("_room", F.lit(n) - F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .where((F.col("_room") > 0) & (F.col("_room") <= F.col("_n"))).select("event_date", "_cut", "_room")
+    )
+    dated = events.join(cuts, "event_date", "left")
+    whole = dated.where(F.col("_cut").isNull() | (second < F.col("_cut")))
+    place = F.row_number().over(Window.partitionBy("event_date").orderBy(*ORDER_COLUMNS))
+    last = dated.where(second == F.col("_cut")).withColumn("_place", place).where("_place <= _room")
+    return whole.select(*events.columns).unionByName(last.select(*events.columns))

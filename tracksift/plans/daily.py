@@ -185,6 +185,9 @@ class DailyRunner:
                 )
             ),
         )
+        if self.settings.events_per_date is not None:  # the look-back stays whole
+            own = F.col("run_date") == F.col("event_date")
+            runs = sessions.first_events(runs.where(own), self.settings.events_per_date).unionByName(runs.where(~own))
         sessionized = sessions.sessionize(runs, self.settings, extra_keys=("run_date",))
         return sessionized.where(F.col("session_date") == F.col("run_date")).drop("run_date")
 
