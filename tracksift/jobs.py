@@ -523,6 +523,19 @@ def refit_rule_thresholds(
     return refit_thresholds(r, dates)
 
 
+def erase_client_data(
+    spark: SparkSession, data_dir: str, address: str = "10.250.3.1", start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Erase one client from everything a range published and report what was removed."""
+    from tracksift.plans.erasure import erase_client
+
+    tables, layout = LogTables.load(spark, data_dir), Layout(work_dir(spark, "erase_client_data"))
+    prepare_raw_partitions(spark, tables.access_lines, layout)
+    runner = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures)
+    require_all(runner.run_range(date_range(start, end)))
+    return erase_client(spark, layout, address)
+
+
 def inspect_published_outputs(
     spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
