@@ -178,3 +178,12 @@ def test_parameters_stay_where_the_scheme_has_none(spark):
     want = {"h.example:443;x": "443;x", "HTTP://h/a;x": "/a", "git://h/a;x": "/a;x", "/a;x/b;y": "/a;x/b", "a;http:x": "a"}
     df = with_split_target(spark.createDataFrame([(t,) for t in want], "target string"), "target")
     assert {r.target: r.path for r in df.collect()} == want
+
+
+def test_packed_texts_come_back(spark):
+    digest = "0a" * 32
+    texts = [digest, digest.upper(), "0a", "", "x" * 64, None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", P.packed(F.col("t")).alias("p"))
+    got = rows.select("i", "p.raw", P.unpacked(F.col("p")).alias("t")).orderBy("i").collect()
+    assert [r.t for r in got] == texts
+    assert [r.raw is not None for r in got] == [True, False, False, False, False, False]

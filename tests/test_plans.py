@@ -40,6 +40,18 @@ def test_sessionizer_shuffles_events_once(spark, sf001):
     assert sum("raw_path" in columns for columns in exchanges) == 1
 
 
+def wide_exchanges(df) -> int:
+    """How many shuffles move events with all their columns."""
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
+    return sum("raw_path" in columns for columns in exchanges)
+
+
+def test_date_runs_shuffle_events_once(spark, sf001):
+    runner = jobs._runner(spark, sf001, "test-date-run", [jobs.DEFAULT_DATE])
+    runner.parse([jobs.DEFAULT_DATE])
+    assert wide_exchanges(runner.sessionized_for([jobs.DEFAULT_DATE])) == 1
+
+
 def test_parse_filter_stays_above_the_checks(spark, sf001):
     plan = plan_of(jobs.parse_access_log(spark, sf001))
     assert "CollectMetrics" in plan

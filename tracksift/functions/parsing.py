@@ -118,6 +118,18 @@ def line_fingerprint(raw_line: Column) -> Column:
     return F.sha2(raw_line, 256)
 
 
+def packed(digest: Column) -> Column:
+    """A SHA-256 hex text in half its size, for shuffles; any other text is kept as it is."""
+    raw = F.unhex(digest)
+    fits = (F.length(digest) == 64) & F.lower(F.hex(raw)).eqNullSafe(digest)
+    return F.struct(F.when(fits, raw).alias("raw"), F.when(~fits, digest).alias("text"))
+
+
+def unpacked(value: Column) -> Column:
+    """The text that `packed` was given."""
+    return F.coalesce(F.lower(F.hex(value["raw"])), value["text"])
+
+
 def time_token(raw_line: Column) -> Column:
     """Text inside the first [...] pair, '' when there is none."""
     return F.regexp_extract(raw_line, TIME_TOKEN_PATTERN, 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracksift import schemas
 from tracksift.config import Settings
+from tracksift.functions.parsing import packed, unpacked
 
 
 #: What session features are made of.
@@ -55,7 +56,7 @@ def session_features(
     if settings.gap_scope == "session":
         gap = F.when(F.col("is_new_session") == 0, gap)
     flags = request_flags(sessionized)
-    agg = flags.groupBy(*extra_keys, "session_date", "session_id").agg(
+    agg = flags.groupBy(*extra_keys, "session_date", packed(F.col("session_id")).alias("_session")).agg(
         F.min("src_ip").alias("src_ip"),
         F.min("user_agent").alias("user_agent"),
         F.min("session_start_ts").alias("session_start_ts"),
@@ -71,7 +72,7 @@ def session_features(
     )
     return agg.select(
         *extra_keys,
-        "session_id",
+        unpacked(F.col("_session")).alias("session_id"),
         "session_date",
         "src_ip",
         "user_agent",

@@ -126,6 +126,12 @@ def tag_lines(lines: DataFrame, observation: Observation | None = None) -> DataF
     return _observed(_checked_fields(lines), observation)
 
 
+def without_spent_fields(tagged: DataFrame) -> DataFrame:
+    """Tagged lines for storing: the fields that only messages quote are left to rejected lines."""
+    rejected = F.col("error_code").isNotNull()
+    return tagged.withColumns({c: F.when(rejected, F.col(c)) for c in ("_time_token", "_request")})
+
+
 def events(
     tagged: DataFrame,
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES,

@@ -19,11 +19,15 @@ can only happen at a bucket's first event.  The plan is therefore
 3. hash-partition the events by (actor, bucket), number them inside each
    bucket and join the bucket rows, which meet them on the same keys.
 
-The events are read twice but shuffled once.  Callers pass stored events, so
-the first read takes only the actor and time columns.
+The events are read twice but shuffled once, with packed fingerprints and with
+address and agent only inside the key.  Callers pass stored events, so the first
+read takes only the actor and time columns.
 
 Optional `extra_keys` add columns to the actor key (for example a run date),
-so several independent sessionizations run in one plan.
+so several independent sessionizations run in one plan.  `start_key` names one of
+them that holds a date: only sessions that start on it are kept.  They are chosen
+among the bucket rows, since a filter on the result would join the events by one more
+key and shuffle them again.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksift.config import Settings
-from tracksift.functions.parsing import utc_date
+from tracksift.functions.parsing import packed, unpacked, utc_date
 
 ORDER_COLUMNS = ("event_time", "line_hash", "source_file", "line_no")
 
@@ -54,6 +58,7 @@ def sessionize(
     events: DataFrame,
     settings: Settings = Settings(),
     extra_keys: tuple[str, ...] = (),
+    start_key: str | None = None,
 ) -> DataFrame:
     """Annotate every event with its session.
 
@@ -75,10 +80,12 @@ def sessionize(
         F.unix_seconds("event_time").alias("_t"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
 
-    ordered = Window.partitionBy(*bucket_keys).orderBy(*ORDER_COLUMNS)
-    numbered = ev.select(
+    # Columns left out here come back from the key, the time and the packed fingerprint.
+    moved = ev.withColumn("_hash", packed(F.col("line_hash"))).drop("src_ip", "user_agent", "line_hash", "_t")
+    ordered = Window.partitionBy(*bucket_keys).orderBy("event_time", "_hash", "source_file", "line_no")
+    numbered = moved.select(
         "*",
-        F.lag("_t").over(ordered).alias("_local_prev"),
+        F.lag("event_time").over(ordered).alias("_local_prev"),
         F.row_number().over(ordered).alias("_rn"),
     )
     buckets = ev.groupBy(*bucket_keys).agg(
@@ -121,16 +128,20 @@ def sessionize(
         F.timestamp_seconds(F.col("_sess_end")).alias("_end_ts"),
     )
 
+    if start_key is not None:
+        buckets = buckets.where(utc_date(F.col("_start_ts")) == F.col(start_key))
+
     joined = numbered.join(buckets, on=bucket_keys, how="inner")
 
-    prev_t = F.coalesce(F.col("_local_prev"), F.col("_prev_last_t"))
+    back = {"src_ip": F.col("_actor.src_ip"), "user_agent": F.col("_actor.user_agent"), "line_hash": unpacked(F.col("_hash"))}
+    prev_t = F.coalesce(F.unix_seconds("_local_prev"), F.col("_prev_last_t"))
     first_in_bucket = F.col("_local_prev").isNull()
     is_new = F.when(first_in_bucket, F.col("_starts")).otherwise(F.lit(0))
     start_ts = F.col("_start_ts")
     out = joined.select(
-        *[c for c in events.columns],
+        *[back[c].alias(c) if c in back else F.col(c) for c in events.columns],
         F.timestamp_seconds(prev_t).alias("prev_event_time"),
-        (F.col("_t") - prev_t).cast("bigint").alias("gap_from_prev_request_sec"),
+        (F.unix_seconds("event_time") - prev_t).cast("bigint").alias("gap_from_prev_request_sec"),
         is_new.cast("int").alias("is_new_session"),
         F.col("_seq").alias("session_sequence"),
         (F.col("_offset") + F.col("_rn")).cast("int").alias("event_order_in_session"),

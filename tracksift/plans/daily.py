@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksift.config import Settings
-from tracksift.functions.parsing import parse_log_time, time_token
+from tracksift.functions.parsing import packed, parse_log_time, time_token
 from tracksift.operators import enrich, features, parse, quality, routing, rules, sessions, summaries
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Layout, read, replace_all, replace_dates
@@ -121,12 +121,12 @@ class DailyRunner:
     def _parsed_days(self, dates: list[str]) -> DataFrame:
         """Check the routed lines of `dates`; the result is written once."""
         routed = read(self.spark, self.layout, D.RAW_LOGS, dates)
-        return parse.tag_lines(spread(routed))
+        return parse.without_spent_fields(parse.tag_lines(spread(routed)))
 
     def parse(self, dates: list[str]) -> None:
         tagged = materialize(self._parsed_days(dates))
         events = parse.events(tagged, self.settings.template_families)
-        replace_dates(self.spark, events, self.layout, D.NORMALIZED_EVENTS, dates)
+        replace_dates(self.spark, events, self.layout, D.NORMALIZED_EVENTS, dates, gather=False)
         rejects = parse.rejects(tagged, keep=("dt",)).withColumnRenamed("dt", "process_date")
         replace_dates(self.spark, rejects, self.layout, D.QUARANTINED_RAW_EVENTS, dates)
 
@@ -160,7 +160,7 @@ class DailyRunner:
 
     def sessionize(self, dates: list[str]) -> None:
         replace_dates(
-            self.spark, self.sessionized_for(dates), self.layout, D.SESSIONIZED_EVENTS, dates
+            self.spark, self.sessionized_for(dates), self.layout, D.SESSIONIZED_EVENTS, dates, gather=False
         )
 
     def sessionized_for(self, dates: list[str]) -> DataFrame:
@@ -188,8 +188,7 @@ class DailyRunner:
         if self.settings.events_per_date is not None:  # the look-back stays whole
             own = F.col("run_date") == F.col("event_date")
             runs = sessions.first_events(runs.where(own), self.settings.events_per_date).unionByName(runs.where(~own))
-        sessionized = sessions.sessionize(runs, self.settings, extra_keys=("run_date",))
-        return sessionized.where(F.col("session_date") == F.col("run_date")).drop("run_date")
+        return sessions.sessionize(runs, self.settings, extra_keys=("run_date",), start_key="run_date").drop("run_date")
 
     def features(self, dates: list[str]) -> None:
         ev = read(self.spark, self.layout, D.SESSIONIZED_EVENTS, dates)
@@ -209,7 +208,7 @@ class DailyRunner:
     def detect(self, dates: list[str]) -> None:
         enriched = read(self.spark, self.layout, D.SESSION_FEATURES_ENRICHED, dates)
         out = rules.score_sessions(enriched, self.settings.thresholds, self.settings.risk_bands)
-        replace_dates(self.spark, out, self.layout, D.SUSPICIOUS_SESSIONS, dates)
+        replace_dates(self.spark, out, self.layout, D.SUSPICIOUS_SESSIONS, dates, gather=False)
 
     def abuse_summary(self, dates: list[str]) -> None:
         scored = read(self.spark, self.layout, D.SUSPICIOUS_SESSIONS, dates)
@@ -370,7 +369,7 @@ def _per_date(df: DataFrame, date_col: str, *aggs: Column) -> DataFrame:
 
 
 def _dups(key: str) -> Column:
-    return F.count(F.lit(1)) - F.count_distinct(F.struct(key))
+    return F.count(F.lit(1)) - F.count_distinct(packed(F.col(key)))
 
 
 def run_metrics(spark: SparkSession, layout: Layout, dates: list[str]) -> DataFrame:

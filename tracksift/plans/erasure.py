@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tracksift.operators import rules, summaries
 from tracksift.sources import datasets as D
 from tracksift.sources.datasets import Dataset, Layout, read, replace_all, replace_dates
-from tracksift.sources.storage import read_if_written, store, work_dir
+from tracksift.sources.storage import COMPRESSION, read_if_written, store, work_dir
 
 #: Datasets that hold rows of single clients.  The raw lines go first, so that a replay can't bring them back.
 PERSONAL = (
@@ -80,13 +80,14 @@ def erase_client(spark: SparkSession, layout: Layout, address: str) -> DataFrame
             continue
         if ds.partition_col is None:
             copy = work_dir(spark, "kept-rows")
-            read(spark, layout, ds).where(~_is_client(ds, address)).write.parquet(copy)
+            read(spark, layout, ds).where(~_is_client(ds, address)).write.parquet(copy, compression=COMPRESSION)
             _replace_whole(spark, layout, ds, copy)
             continue
-        kept = store(read(spark, layout, ds, days).where(~_is_client(ds, address)), "kept-rows")
+        # Dates are replaced only once all their rows are read and written, so no copy is needed between.
+        kept = read(spark, layout, ds, days).where(~_is_client(ds, address))
         if ds is D.SUSPICIOUS_SESSIONS:
             replace_dates(spark, summaries.abuse_summary(rules.flagged(kept)), layout, D.DAILY_ABUSE_SUMMARY, days)
         if ds is D.QUARANTINED_RAW_EVENTS:
             replace_dates(spark, summaries.parse_failure_summary(kept), layout, D.PARSE_FAILURE_SUMMARY, days)
-        replace_dates(spark, kept, layout, ds, days)
+        replace_dates(spark, kept, layout, ds, days, gather=False)
     return report

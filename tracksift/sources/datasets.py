@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracksift import schemas
 from tracksift.operators.quality import RUN_METRICS
-from tracksift.sources.storage import read_if_written
+from tracksift.sources.storage import COMPRESSION, read_if_written
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ def _dated(ds: Dataset, dates: list[str]) -> Column:
 
 
 def replace_dates(
-    spark: SparkSession, df: DataFrame, layout: Layout, ds: Dataset, dates: list[str]
+    spark: SparkSession, df: DataFrame, layout: Layout, ds: Dataset, dates: list[str], gather: bool = True
 ) -> None:
     """Replace exactly `dates` of a partitioned dataset with the rows of `df`.
 
@@ -135,17 +135,18 @@ def replace_dates(
     holds its old files afterwards came out empty and is cleared.  Rows of
     other dates in `df` are not written, and running the same write twice
     leaves the same data.
+
+    Rows are gathered by date first, which makes few files.  Without `gather`,
+    each task writes its own file for every date it holds: for wide rows, whose
+    shuffle would cost more than those files.
     """
     col = ds.partition_col
     before = _first_files(spark, layout, ds, dates)
+    rows = df.where(_dated(ds, dates)).select(*schemas.names(ds.schema))
     (
-        df.where(_dated(ds, dates))
-        .select(*schemas.names(ds.schema))
-        .hint("rebalance", col)
-        .write.mode("overwrite")
+        _writer(rows.hint("rebalance", col) if gather else rows, ds)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(col)
-        .format(ds.fmt)
         .save(layout.path(ds))
     )
     if before:
@@ -155,9 +156,14 @@ def replace_dates(
             empty(spark, rows).write.mode("overwrite").format(ds.fmt).save(f"{layout.path(ds)}/{col}={day}")
 
 
+def _writer(df: DataFrame, ds: Dataset) -> DataFrameWriter:
+    writer = df.write.mode("overwrite").format(ds.fmt)
+    return writer.option("compression", COMPRESSION) if ds.fmt == "parquet" else writer
+
+
 def replace_all(df: DataFrame, layout: Layout, ds: Dataset) -> None:
     """Rebuild a whole dataset, partitioned by its date column if it has one."""
-    writer = df.select(*schemas.names(ds.schema)).write.mode("overwrite").format(ds.fmt)
+    writer = _writer(df.select(*schemas.names(ds.schema)), ds)
     if ds.partition_col:
         writer = writer.partitionBy(ds.partition_col)
     writer.save(layout.path(ds))
