@@ -57,7 +57,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
         "_split",
         (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"),
     )
-    return lines.join(offsets, ["source_file", "_split"]).select(
+    return lines.join(F.broadcast(offsets), ["source_file", "_split"]).select(
         "source_file", (F.col("_row") + F.col("_offset")).alias("line_no"), "raw_line"
     )
 
