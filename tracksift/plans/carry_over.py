@@ -29,7 +29,7 @@ from tracksift.config import Settings
 from tracksift.functions.parsing import utc_date
 from tracksift.operators import sessions
 from tracksift.operators.features import requests_per_minute
-from tracksift.sources.storage import read_if_written
+from tracksift.sources.storage import materialize, read_if_written
 
 PARTIALS = ("n", "nref", "n4xx", "nhtml", "nasset", "gap_sum", "gap_cnt")
 
@@ -108,8 +108,14 @@ def step(
     step's dates, in epoch seconds.
     """
     timeout = settings.session_timeout_seconds
-    local = sessions.sessionize(events, settings)
-    lp = _partials(local)
+    # The sessions and the state are written one by one, so what they share is stored.
+    local = materialize(
+        sessions.sessionize(events, settings).select(
+            "src_ip", "user_agent", "session_sequence", "event_time", "referer", "status_code", "is_asset",
+            "gap_from_prev_request_sec", "is_new_session", "path", "path_template",
+        )
+    )
+    lp = materialize(_partials(local))
     firsts = lp.where(F.col("lseq") == 1).select("_actor", F.col("start_t").alias("first_t"))
     adj = firsts.join(state.actors, "_actor", "left").select(
         "_actor",
@@ -133,12 +139,12 @@ def step(
         (F.col("gap_sum") + F.when(add_gap, F.col("first_gap")).otherwise(0)).cast("double").alias("gap_sum"),
         (F.col("gap_cnt") + F.when(add_gap, 1).otherwise(0)).alias("gap_cnt"),
     )
-    merged = new_parts.unionByName(state.open).groupBy("_actor", "seq").agg(
+    merged = materialize(new_parts.unionByName(state.open).groupBy("_actor", "seq").agg(
         *[F.sum(c).alias(c) for c in PARTIALS if c != "gap_sum"],
         F.sum("gap_sum").alias("gap_sum"),
         F.min("start_t").alias("start_t"),
         F.max("end_t").alias("end_t"),
-    )
+    ))
     mapping = lp.select("_actor", "lseq", seq)
     ev = local.select(
         sessions.actor_key().alias("_actor"),
@@ -146,8 +152,8 @@ def step(
         "path",
         "path_template",
     ).join(mapping, ["_actor", "lseq"])
-    paths = ev.select("_actor", "seq", "path").unionByName(state.open_paths).distinct()
-    templates = ev.select("_actor", "seq", "path_template").unionByName(state.open_templates).distinct()
+    paths = materialize(ev.select("_actor", "seq", "path").unionByName(state.open_paths).distinct())
+    templates = materialize(ev.select("_actor", "seq", "path_template").unionByName(state.open_templates).distinct())
 
     actors = (
         merged.groupBy("_actor")
