@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracksift import schemas
 from tracksift.config import Settings
 from tracksift.operators import enrich, features, parse, rules, sessions
-from tracksift.sources.storage import read_if_written
+from tracksift.sources.storage import COMPRESSION, read_if_written
 
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,9 +82,9 @@ class LogStream:
         tagged = parse.tag_lines(batch).persist()
         try:
             events = parse.events(tagged, self.settings.template_families)
-            events.write.mode("overwrite").parquet(f"{self.path('events')}/batch_id={batch_id}")
+            events.write.mode("overwrite").parquet(f"{self.path('events')}/batch_id={batch_id}", compression=COMPRESSION)
             parse.rejects(tagged).write.mode("overwrite").parquet(
-                f"{self.path('rejects')}/batch_id={batch_id}"
+                f"{self.path('rejects')}/batch_id={batch_id}", compression=COMPRESSION
             )
         finally:
             tagged.unpersist()
@@ -97,7 +97,7 @@ class LogStream:
         new = spark.read.schema(schemas.EVENTS).parquet(f"{self.path('events')}/{version}")
         new.withColumn("bucket", actor_bucket(self.buckets)).write.mode("overwrite").partitionBy(
             "bucket"
-        ).parquet(f"{self.path('store')}/{version}")
+        ).parquet(f"{self.path('store')}/{version}", compression=COMPRESSION)
         touched = [r[0] for r in new.select(actor_bucket(self.buckets)).distinct().collect()]
         actor = sessions.actor_key()
         history = (
@@ -108,7 +108,7 @@ class LogStream:
             .join(new.select(actor.alias("_actor")).distinct(), actor == F.col("_actor"), "left_semi")
         )
         fresh = features.session_features(sessions.sessionize(history, self.settings), self.settings)
-        fresh.write.mode("overwrite").parquet(f"{self.path('sessions')}/{version}")
+        fresh.write.mode("overwrite").parquet(f"{self.path('sessions')}/{version}", compression=COMPRESSION)
         if self.host_lookup is not None and self.bot_signatures is not None:
             scored = rules.score_sessions(
                 enrich.enrich_sessions(
@@ -120,7 +120,7 @@ class LogStream:
                 self.settings.thresholds,
                 self.settings.risk_bands,
             )
-            rules.flagged(scored).write.mode("overwrite").parquet(f"{self.path('flagged')}/{version}")
+            rules.flagged(scored).write.mode("overwrite").parquet(f"{self.path('flagged')}/{version}", compression=COMPRESSION)
         spark.createDataFrame([(batch_id,)], "finished long").write.mode("overwrite").parquet(
             f"{self.path('finished')}/{version}"
         )
