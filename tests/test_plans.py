@@ -52,6 +52,15 @@ def test_date_runs_shuffle_events_once(spark, sf001):
     assert wide_exchanges(runner.sessionized_for([jobs.DEFAULT_DATE])) == 1
 
 
+def test_first_events_of_a_date_need_no_shuffle_by_date(spark, tmp_path):
+    from tracksift import schemas
+    from tracksift.operators.sessions import first_events
+
+    spark.createDataFrame([], schemas.EVENTS).write.parquet(f"{tmp_path}/events")
+    plan = plan_of(first_events(spark.read.schema(schemas.EVENTS).parquet(f"{tmp_path}/events"), 5))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_parse_filter_stays_above_the_checks(spark, sf001):
     plan = plan_of(jobs.parse_access_log(spark, sf001))
     assert "CollectMetrics" in plan

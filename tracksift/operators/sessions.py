@@ -168,7 +168,7 @@ def first_events(events: DataFrame, n: int) -> DataFrame:
         counts.withColumn("_room", F.lit(n) - F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .where((F.col("_room") > 0) & (F.col("_room") <= F.col("_n"))).select("event_date", "_cut", "_room")
     )
-    dated = events.join(cuts, "event_date", "left")
+    dated = events.join(F.broadcast(cuts), "event_date", "left")  # a row for each date
     whole = dated.where(F.col("_cut").isNull() | (second < F.col("_cut")))
     place = F.row_number().over(Window.partitionBy("event_date").orderBy(*ORDER_COLUMNS))
     last = dated.where(second == F.col("_cut")).withColumn("_place", place).where("_place <= _room")
