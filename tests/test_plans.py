@@ -61,6 +61,11 @@ def test_first_events_of_a_date_need_no_shuffle_by_date(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_kept_requests_hold_only_what_is_read(spark, sf001):
+    columns = jobs.whole_log(spark, sf001).keep_requests("event_time").sessionized.columns
+    assert "event_time" in columns and "session_id" in columns and "raw_path" not in columns
+
+
 def test_parse_filter_stays_above_the_checks(spark, sf001):
     plan = plan_of(jobs.parse_access_log(spark, sf001))
     assert "CollectMetrics" in plan

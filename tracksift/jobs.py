@@ -204,7 +204,7 @@ def crawler_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limit_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom a limit of 30 requests, regained one every two seconds, would have blocked."""
-    w = whole_log(spark, data_dir).keep("sessionized")
+    w = whole_log(spark, data_dir).keep_requests(*sessions.ORDER_COLUMNS)
     return rate_limit.blocked_clients(w.sessionized, w.scored)
 
 

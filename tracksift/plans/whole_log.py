@@ -31,6 +31,11 @@ class WholeLog:
             setattr(self, step, materialize(getattr(self, step)))
         return self
 
+    def keep_requests(self, *columns: str) -> WholeLog:
+        """Write the sessionized events once, with what features are made of and the named columns."""
+        self.sessionized = self.sessionized.select(*dict.fromkeys([*features.INPUT, *columns]))
+        return self.keep("sessionized")
+
     @cached_property
     def lines(self) -> DataFrame:
         return spread(self.tables.access_lines)
