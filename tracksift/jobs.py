@@ -192,7 +192,7 @@ def session_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page sequences by which sessions enter and move through the site, per risk band."""
-    w = whole_log(spark, data_dir).keep("sessionized")
+    w = whole_log(spark, data_dir).keep_requests("event_order_in_session")
     return clients.entry_paths(w.sessionized, w.scored)
 
 
