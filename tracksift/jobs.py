@@ -215,7 +215,7 @@ def network_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date by date, how much of each page family automated sessions have fetched so far."""
-    w = whole_log(spark, data_dir).keep("sessionized")
+    w = whole_log(spark, data_dir).keep_requests("event_date")
     return harvest.harvest_progress(w.sessionized, w.scored)
 
 
