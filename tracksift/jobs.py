@@ -168,7 +168,7 @@ def bot_traffic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_flagged_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """When automated traffic peaks: flagged sessions' share of each hour's requests."""
-    w = whole_log(spark, data_dir).keep("sessionized")
+    w = whole_log(spark, data_dir).keep_requests("event_time")
     return traffic.hourly_flagged_share(w.sessionized, w.scored)
 
 
