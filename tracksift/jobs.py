@@ -283,7 +283,7 @@ def session_drilldown(
     spark: SparkSession, data_dir: str, session_id: str | None = None
 ) -> DataFrame:
     """First ten requests of one session; by default the most suspicious one."""
-    w = whole_log(spark, data_dir).keep("sessionized")
+    w = whole_log(spark, data_dir).keep_requests(*sessions.ORDER_COLUMNS, "event_order_in_session")
     if session_id is None:
         ids = reports.top_suspicious_sessions(w.scored, 1).select("session_id")
     else:
