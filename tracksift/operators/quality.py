@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracksift.functions.parsing import packed
 from tracksift.operators.rules import CONTEXT_TAGS, RISK_BANDS
 
 
@@ -27,7 +28,7 @@ def duplicate_counts(df: DataFrame, dataset: str, date_col: str, key: str) -> Da
     """Rows beyond the first per key value, per date; a NULL key is one value."""
     return df.groupBy(F.col(date_col).alias("date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(key))).alias("duplicate_rows"),
+        (F.count(F.lit(1)) - F.count_distinct(packed(F.col(key)))).alias("duplicate_rows"),
     ).select(F.lit(dataset).alias("dataset"), "date", "rows", "duplicate_rows")
 
 
