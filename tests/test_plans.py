@@ -52,6 +52,24 @@ def test_date_runs_shuffle_events_once(spark, sf001):
     assert wide_exchanges(runner.sessionized_for([jobs.DEFAULT_DATE])) == 1
 
 
+def test_events_move_without_columns_that_others_determine(spark, sf001):
+    runner = jobs._runner(spark, sf001, "test-date-run", [jobs.DEFAULT_DATE])
+    runner.parse([jobs.DEFAULT_DATE])
+    for df in (jobs.whole_log(spark, sf001).sessionized, runner.sessionized_for([jobs.DEFAULT_DATE])):
+        exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
+        assert not any(column in e for e in exchanges for column in ("query_string", "asset_type", "is_robots_request"))
+
+
+def test_parsing_a_date_stores_only_its_datasets(spark, sf001, monkeypatch):
+    from tracksift.plans import daily
+
+    stored = []
+    monkeypatch.setattr(daily, "materialize", lambda df: stored.append(df) or df)
+    runner = jobs._runner(spark, sf001, "test-date-run", [jobs.DEFAULT_DATE])
+    runner.parse([jobs.DEFAULT_DATE])
+    assert not stored
+
+
 def test_first_events_of_a_date_need_no_shuffle_by_date(spark, tmp_path):
     from tracksift import schemas
     from tracksift.operators.sessions import first_events

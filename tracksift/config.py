@@ -50,7 +50,8 @@ class Settings:
     session_timeout_seconds: a gap above this starts a new session.
     bucket_seconds: width of the time buckets that split each actor's events
         for sessionization; must not exceed the timeout.  Smaller buckets
-        spread a very busy actor over more tasks.
+        spread a very busy actor over more tasks; wider ones make fewer rows
+        to stitch and keep a session's requests together in the same files.
     gap_scope: "actor" keeps the idle time before a session in its mean gap;
         "session" uses only gaps between requests of the same session.
     events_per_date: a date run sessionizes only this many of its date's first
@@ -58,7 +59,7 @@ class Settings:
     """
 
     session_timeout_seconds: int = 1800
-    bucket_seconds: int = 60
+    bucket_seconds: int = 600
     thresholds: Thresholds = field(default_factory=Thresholds)
     risk_bands: RiskBands = field(default_factory=RiskBands)
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES

@@ -126,12 +126,6 @@ def tag_lines(lines: DataFrame, observation: Observation | None = None) -> DataF
     return _observed(_checked_fields(lines), observation)
 
 
-def without_spent_fields(tagged: DataFrame) -> DataFrame:
-    """Tagged lines for storing: the fields that only messages quote are left to rejected lines."""
-    rejected = F.col("error_code").isNotNull()
-    return tagged.withColumns({c: F.when(rejected, F.col(c)) for c in ("_time_token", "_request")})
-
-
 def events(
     tagged: DataFrame,
     template_families: tuple[tuple[str, str], ...] = DEFAULT_TEMPLATE_FAMILIES,
@@ -155,3 +149,18 @@ def parse_lines(
 ) -> DataFrame:
     """Shortcut: the events of `lines`."""
     return events(tag_lines(lines), template_families)
+
+
+#: Event columns that raw_path and event_time determine.
+DERIVED = ("event_date", "path", "query_string", "is_asset", "asset_type", "is_robots_request")
+
+
+def without_derived(events: DataFrame) -> DataFrame:
+    """Events as they move through a shuffle: `with_derived` gives the left-out columns back."""
+    return events.drop(*DERIVED)
+
+
+def with_derived(events: DataFrame) -> DataFrame:
+    """Add the columns that `without_derived` left out."""
+    dated = events.withColumn("event_date", P.utc_date(F.col("event_time")))
+    return P.with_asset_class(P.with_split_target(dated, "raw_path").drop("target_ok"), "path")

@@ -118,13 +118,13 @@ class DailyRunner:
 
     # -- stages ---------------------------------------------------------
 
-    def _parsed_days(self, dates: list[str]) -> DataFrame:
-        """Check the routed lines of `dates`; the result is written once."""
-        routed = read(self.spark, self.layout, D.RAW_LOGS, dates)
-        return parse.without_spent_fields(parse.tag_lines(spread(routed)))
-
     def parse(self, dates: list[str]) -> None:
-        tagged = materialize(self._parsed_days(dates))
+        """Write the events and the rejects of `dates`.
+
+        Each write checks the routed lines itself: they are a fraction of the
+        size of checked fields, which would have to be stored for both.
+        """
+        tagged = parse.tag_lines(spread(read(self.spark, self.layout, D.RAW_LOGS, dates)))
         events = parse.events(tagged, self.settings.template_families)
         replace_dates(self.spark, events, self.layout, D.NORMALIZED_EVENTS, dates, gather=False)
         rejects = parse.rejects(tagged, keep=("dt",)).withColumnRenamed("dt", "process_date")
@@ -188,12 +188,15 @@ class DailyRunner:
         if self.settings.events_per_date is not None:  # the look-back stays whole
             own = F.col("run_date") == F.col("event_date")
             runs = sessions.first_events(runs.where(own), self.settings.events_per_date).unionByName(runs.where(~own))
-        return sessions.sessionize(runs, self.settings, extra_keys=("run_date",), start_key="run_date").drop("run_date")
+        moved = parse.without_derived(runs)
+        return parse.with_derived(
+            sessions.sessionize(moved, self.settings, extra_keys=("run_date",), start_key="run_date").drop("run_date")
+        )
 
     def features(self, dates: list[str]) -> None:
         ev = read(self.spark, self.layout, D.SESSIONIZED_EVENTS, dates)
         out = features.session_features(ev, self.settings)
-        replace_dates(self.spark, out, self.layout, D.SESSION_FEATURES, dates)
+        replace_dates(self.spark, out, self.layout, D.SESSION_FEATURES, dates, gather=False)
 
     def enrich(self, dates: list[str]) -> None:
         feats = read(self.spark, self.layout, D.SESSION_FEATURES, dates)
@@ -203,7 +206,7 @@ class DailyRunner:
             enrich.signature_patterns(self.bot_signatures, "domain"),
             enrich.signature_patterns(self.bot_signatures, "agent"),
         )
-        replace_dates(self.spark, out, self.layout, D.SESSION_FEATURES_ENRICHED, dates)
+        replace_dates(self.spark, out, self.layout, D.SESSION_FEATURES_ENRICHED, dates, gather=False)
 
     def detect(self, dates: list[str]) -> None:
         enriched = read(self.spark, self.layout, D.SESSION_FEATURES_ENRICHED, dates)

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tracksift import schemas
 from tracksift.config import Settings
 from tracksift.operators import enrich, features, parse, routing, rules, sessions
 from tracksift.sources.storage import materialize
@@ -63,7 +64,8 @@ class WholeLog:
 
     @cached_property
     def sessionized(self) -> DataFrame:
-        return sessions.sessionize(self.stored_events, self.settings)
+        found = parse.with_derived(sessions.sessionize(parse.without_derived(self.stored_events), self.settings))
+        return found.select(*schemas.names(schemas.SESSIONIZED_EVENTS))
 
     @cached_property
     def features(self) -> DataFrame:
