@@ -55,6 +55,17 @@ def test_ingest_takes_a_file_that_lands_later_in_the_same_hour(spark):
     assert got == [("a", 1, None), ("b", 1, None), ("b", 2, "timestamp_missing")]
 
 
+def test_new_lines_of_one_split_are_routed_by_several_tasks(spark, tmp_path):
+    line = F.lit('10.1.1.1 - - [05/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "-"')
+    rows = spark.range(200).select(F.lit("a").alias("source_file"), F.col("id").alias("line_no"), line.alias("raw_line"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/lines")
+    files = spark.createDataFrame([("a", dt.datetime(2026, 3, 5, 11))], "source_file string, received_at timestamp")
+    IncrementalIngest(spark, f"{tmp_path}/ingest").run(spark.read.parquet(f"{tmp_path}/lines"), files)
+    written = spark.read.parquet(f"{tmp_path}/ingest/lines")
+    assert written.count() == 200
+    assert written.select(F.input_file_name()).distinct().count() == min(200, spark.sparkContext.defaultParallelism)
+
+
 def test_carry_over_equals_whole_log(spark, data_root):
     w = WholeLog(LogTables.load(spark, os.path.join(data_root, "sf0.001")))
     events = w.stored_events
