@@ -84,6 +84,11 @@ def test_kept_requests_hold_only_what_is_read(spark, sf001):
     assert "event_time" in columns and "session_id" in columns and "raw_path" not in columns
 
 
+def test_scores_move_no_order_columns(spark, sf001):
+    plan = plan_of(jobs.score_sessions_log(spark, sf001))
+    assert not any(column in plan for column in ("line_hash", "_hash", "line_no", "raw_path"))
+
+
 def test_parse_filter_stays_above_the_checks(spark, sf001):
     plan = plan_of(jobs.parse_access_log(spark, sf001))
     assert "CollectMetrics" in plan

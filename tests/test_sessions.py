@@ -187,6 +187,11 @@ def test_sessions_do_not_depend_on_bucket_width(spark, whole):
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
 
 
+def test_features_do_not_depend_on_the_order_within_a_second(whole):
+    ordered = features.session_features(whole.sessionized)
+    assert ordered.exceptAll(whole.features).count() == 0 and whole.features.exceptAll(ordered).count() == 0
+
+
 def test_session_invariants(whole):
     f = whole.features
     scored = whole.scored

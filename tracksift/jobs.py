@@ -311,13 +311,11 @@ def top_quarantine_errors(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each log dataset per date."""
-    w = whole_log(spark, data_dir)
-    w.sessionized = w.sessionized.select(*features.INPUT)
-    w.keep("sessionized", "features", "scored")
+    w = whole_log(spark, data_dir).keep_requests().keep("features", "scored")
     parts = [
         quality.row_counts(routing.routed(w.routed_tags), "routed_lines", "dt"),
         quality.row_counts(routing.rejected(w.routed_tags), "raw_rejects", None),
-        quality.row_counts(w.stored_events, "events", "event_date"),
+        quality.row_counts(w.requests, "events", "event_date"),
         quality.row_counts(w.sessionized, "sessionized_events", "session_date"),
         quality.row_counts(w.features, "session_features", "session_date"),
         quality.row_counts(w.scored, "scored_sessions", "session_date"),
@@ -331,9 +329,11 @@ def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows beyond the first per key in each dataset and date."""
-    w = whole_log(spark, data_dir).keep("features", "enriched", "scored")
+    w = whole_log(spark, data_dir)
+    events = w.stored_events  # before the features, which are then made from them
+    w.keep("features", "enriched", "scored")
     return (
-        quality.duplicate_counts(w.stored_events, "events", "event_date", "line_hash")
+        quality.duplicate_counts(events, "events", "event_date", "line_hash")
         .unionByName(quality.duplicate_counts(w.features, "session_features", "session_date", "session_id"))
         .unionByName(quality.duplicate_counts(w.enriched, "enriched_sessions", "session_date", "session_id"))
         .unionByName(quality.duplicate_counts(w.scored, "scored_sessions", "session_date", "session_id"))
@@ -348,7 +348,7 @@ def dq_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_date",
         {c: f"null_{c}" for c in ("event_time", "src_ip", "method", "path")},
     )
-    ses = quality.null_counts(w.sessionized, "event_date", {"session_id": "null_session_id"})
+    ses = quality.null_counts(w.session_requests, "event_date", {"session_id": "null_session_id"})
     out = ev.join(ses, "event_date", "left")
     return out.select(
         "event_date", "null_event_time", "null_src_ip", "null_method", "null_path",
@@ -389,7 +389,7 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_session_path_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.session_path_diversity(whole_log(spark, data_dir).sessionized)
+    return approx.session_path_diversity(whole_log(spark, data_dir).session_requests)
 
 
 def session_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,7 +615,7 @@ def late_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-of-two histogram of request gaps per actor, bots apart, for tuning the timeout."""
     w = whole_log(spark, data_dir)
-    return traffic.session_gap_histogram(w.sessionized, w.bot_agents)
+    return traffic.session_gap_histogram(w.session_requests, w.bot_agents)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,17 @@ INPUT = (
 )
 
 
+def requests(events: DataFrame) -> DataFrame:
+    """What sessions and their features are made of: a fraction of what the events weigh.
+
+    Of the referer it keeps only whether there is one.
+    """
+    return events.select(
+        "event_time", "event_date", "src_ip", "user_agent", "path", "path_template", "status_code", "is_asset",
+        F.when(F.col("referer").isNotNull(), F.lit("")).alias("referer"),
+    )
+
+
 def request_flags(events: DataFrame) -> DataFrame:
     """Per-request 0/1 flags: page (non-asset), asset, missing referer, 4xx."""
     return events.select(

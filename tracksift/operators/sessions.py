@@ -23,6 +23,10 @@ The events are read twice but shuffled once, with packed fingerprints and with
 address and agent only inside the key.  Callers pass stored events, so the first
 read takes only the actor and time columns.
 
+Which session a request falls into and how long an actor paused before it depend on
+times alone.  Callers that don't number a session's requests therefore leave out the
+other order columns, which are most of what an event weighs.
+
 Optional `extra_keys` add columns to the actor key (for example a run date),
 so several independent sessionizations run in one plan.  `start_key` names one of
 them that holds a date: only sessions that start on it are kept.  They are chosen
@@ -54,41 +58,9 @@ def session_id(src_ip: Column, user_agent: Column, sequence: Column) -> Column:
     return F.sha2(F.concat_ws("||", src_ip, user_agent, sequence.cast("string")), 256)
 
 
-def sessionize(
-    events: DataFrame,
-    settings: Settings = Settings(),
-    extra_keys: tuple[str, ...] = (),
-    start_key: str | None = None,
-) -> DataFrame:
-    """Annotate every event with its session.
-
-    Input: event columns (at least src_ip, user_agent and the order
-    columns).  Output: the input columns plus prev_event_time,
-    gap_from_prev_request_sec, is_new_session, session_sequence,
-    event_order_in_session, session_id, session_date, session_event_count,
-    session_start_ts, session_end_ts and session_duration_sec.
-    """
-    timeout = settings.session_timeout_seconds
-    width = settings.bucket_seconds
-    keys = ["_actor", *extra_keys]
-    # The bucket leads the partition keys so sorts start on a plain number.
-    bucket_keys = ["_b", *keys]
-
-    ev = events.select(
-        "*",
-        actor_key().alias("_actor"),
-        F.unix_seconds("event_time").alias("_t"),
-    ).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
-
-    # Columns left out here come back from the key, the time and the packed fingerprint.
-    moved = ev.withColumn("_hash", packed(F.col("line_hash"))).drop("src_ip", "user_agent", "line_hash", "_t")
-    ordered = Window.partitionBy(*bucket_keys).orderBy("event_time", "_hash", "source_file", "line_no")
-    numbered = moved.select(
-        "*",
-        F.lag("event_time").over(ordered).alias("_local_prev"),
-        F.row_number().over(ordered).alias("_rn"),
-    )
-    buckets = ev.groupBy(*bucket_keys).agg(
+def _stitched(ev: DataFrame, keys: list[str], timeout: int) -> DataFrame:
+    """One row per actor and time bucket, with the session in which the bucket begins."""
+    buckets = ev.groupBy("_b", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")
     )
 
@@ -112,6 +84,7 @@ def sessionize(
     buckets = buckets.select(
         *keys,
         "_b",
+        "_n",
         "_prev_last_t",
         "_starts",
         "_seq",
@@ -121,19 +94,63 @@ def sessionize(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     # Session-level values are computed once per bucket, not per event.
-    buckets = buckets.select(
+    return buckets.select(
         "*",
         session_id(F.col("_actor.src_ip"), F.col("_actor.user_agent"), F.col("_seq")).alias("_sid"),
         F.timestamp_seconds(F.col("_sess_start")).alias("_start_ts"),
         F.timestamp_seconds(F.col("_sess_end")).alias("_end_ts"),
     )
 
+
+def sessionize(
+    events: DataFrame,
+    settings: Settings = Settings(),
+    extra_keys: tuple[str, ...] = (),
+    start_key: str | None = None,
+) -> DataFrame:
+    """Annotate every event with its session.
+
+    Input: event columns, at least src_ip, user_agent and event_time.  Requests
+    of the same second are put in order by those of the other order columns
+    that are there, and in any order without them.
+
+    Output: the input columns plus prev_event_time, gap_from_prev_request_sec,
+    is_new_session, session_sequence, event_order_in_session, session_id, session_date, session_event_count,
+    session_start_ts, session_end_ts and session_duration_sec.
+    """
+    timeout = settings.session_timeout_seconds
+    width = settings.bucket_seconds
+    keys = ["_actor", *extra_keys]
+    # The bucket leads the partition keys so sorts start on a plain number.
+    bucket_keys = ["_b", *keys]
+
+    ev = events.select(
+        "*",
+        actor_key().alias("_actor"),
+        F.unix_seconds("event_time").alias("_t"),
+    ).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
+
+    # Columns left out here come back from the key, the time and the packed fingerprint.
+    moved = ev.drop("src_ip", "user_agent", "_t")
+    if "line_hash" in events.columns:
+        moved = moved.withColumn("_hash", packed(F.col("line_hash"))).drop("line_hash")
+    order = [c for c in ("event_time", "_hash", "source_file", "line_no") if c in moved.columns]
+    ordered = Window.partitionBy(*bucket_keys).orderBy(*order)
+    numbered = moved.select(
+        "*",
+        F.lag("event_time").over(ordered).alias("_local_prev"),
+        F.row_number().over(ordered).alias("_rn"),
+    )
+    buckets = _stitched(ev, keys, timeout)
+
     if start_key is not None:
         buckets = buckets.where(utc_date(F.col("_start_ts")) == F.col(start_key))
 
     joined = numbered.join(buckets, on=bucket_keys, how="inner")
 
-    back = {"src_ip": F.col("_actor.src_ip"), "user_agent": F.col("_actor.user_agent"), "line_hash": unpacked(F.col("_hash"))}
+    back = {"src_ip": F.col("_actor.src_ip"), "user_agent": F.col("_actor.user_agent")}
+    if "line_hash" in events.columns:
+        back["line_hash"] = unpacked(F.col("_hash"))
     prev_t = F.coalesce(F.unix_seconds("_local_prev"), F.col("_prev_last_t"))
     first_in_bucket = F.col("_local_prev").isNull()
     is_new = F.when(first_in_bucket, F.col("_starts")).otherwise(F.lit(0))

@@ -1,8 +1,9 @@
 """The whole-log chain: lines -> events -> sessions -> features -> scores.
 
-Each step is built when first used.  The parsed events are written to shared
-storage at that moment, because the sessionizer reads them twice; every other
-step stays lazy unless a caller keeps it.
+Each step is built when first used.  What the sessionizer reads is written to shared
+storage at that moment, because it reads it twice; every other step stays lazy unless
+a caller keeps it.  Scores need a fraction of the parsed events' columns (`requests`),
+so the events themselves are only written for callers that use them.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ class WholeLog:
 
     def keep_requests(self, *columns: str) -> WholeLog:
         """Write the sessionized events once, with what features are made of and the named columns."""
-        self.sessionized = self.sessionized.select(*dict.fromkeys([*features.INPUT, *columns]))
-        return self.keep("sessionized")
+        found = self.sessionized if {*columns} & {"event_order_in_session", *sessions.ORDER_COLUMNS[1:]} else self.session_requests
+        self.session_requests = self.sessionized = materialize(found.select(*dict.fromkeys([*features.INPUT, *columns])))
+        return self
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -67,9 +69,20 @@ class WholeLog:
         found = parse.with_derived(sessions.sessionize(parse.without_derived(self.stored_events), self.settings))
         return found.select(*schemas.names(schemas.SESSIONIZED_EVENTS))
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """What sessions and features are made of, written once unless the events already are."""
+        stored = vars(self).get("stored_events")
+        return materialize(features.requests(self.events)) if stored is None else features.requests(stored)
+
+    @cached_property
+    def session_requests(self) -> DataFrame:
+        """The requests with their sessions; those of the same second are in any order."""
+        return sessions.sessionize(self.requests, self.settings)
+
     @cached_property
     def features(self) -> DataFrame:
-        return features.session_features(self.sessionized, self.settings)
+        return features.session_features(self.session_requests, self.settings)
 
     @cached_property
     def lookup(self) -> DataFrame:
