@@ -89,6 +89,10 @@ def test_scores_move_no_order_columns(spark, sf001):
     assert not any(column in plan for column in ("line_hash", "_hash", "line_no", "raw_path"))
 
 
+def test_midnight_crossings_join_no_events(spark, sf001):
+    assert "Join" not in plan_of(jobs.midnight_crossing_sessions(spark, sf001))
+
+
 def test_parse_filter_stays_above_the_checks(spark, sf001):
     plan = plan_of(jobs.parse_access_log(spark, sf001))
     assert "CollectMetrics" in plan

@@ -192,6 +192,21 @@ def test_features_do_not_depend_on_the_order_within_a_second(whole):
     assert ordered.exceptAll(whole.features).count() == 0 and whole.features.exceptAll(ordered).count() == 0
 
 
+def test_midnight_crossings_match_the_events(spark):
+    from tracksift.operators import traffic
+
+    # Made-up requests: one session runs past midnight, one starts at midnight.
+    ev = events_df(spark, [
+        (f"2026-01-{time}", ip, "UA", "/a", None, 200, False) for ip, time in [
+            ("1.1.1.1", "01 23:59:58"), ("1.1.1.1", "02 00:00:00"), ("1.1.1.1", "02 00:20:00"),
+            ("2.2.2.2", "02 00:00:00"), ("2.2.2.2", "02 00:00:01"),
+        ]
+    ])
+    for width in (600, 1800, 700):  # buckets of 700 seconds would run past midnight
+        rows = traffic.midnight_crossing_sessions(sessions.sessions_by_bucket(ev, Settings(bucket_seconds=width))).collect()
+        assert [(r.src_ip, r.session_event_count, r.events_after_midnight) for r in rows] == [("1.1.1.1", 3, 2)]
+
+
 def test_session_invariants(whole):
     f = whole.features
     scored = whole.scored

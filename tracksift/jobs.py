@@ -143,7 +143,8 @@ def score_sessions_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def midnight_crossing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-log sessions that run past midnight UTC."""
-    return traffic.midnight_crossing_sessions(whole_log(spark, data_dir).sessionized)
+    w = whole_log(spark, data_dir)
+    return traffic.midnight_crossing_sessions(sessions.sessions_by_bucket(w.events, w.settings))
 
 
 # -- traffic and actors -------------------------------------------------------

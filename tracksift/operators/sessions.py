@@ -36,6 +36,8 @@ key and shuffle them again.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,23 @@ def _stitched(ev: DataFrame, keys: list[str], timeout: int) -> DataFrame:
     )
 
 
+def sessions_by_bucket(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Every session in parts: its requests in one time bucket of one UTC date.
+
+    Reads the events once and moves only their counts, so that what sessions hold
+    on which date costs no sort of events.
+    """
+    width = gcd(settings.bucket_seconds, 86400)  # no bucket runs past midnight
+    second = F.unix_seconds("event_time")
+    ev = events.select(actor_key().alias("_actor"), second.alias("_t"), F.floor(second / F.lit(width)).alias("_b"))
+    return _stitched(ev, ["_actor"], settings.session_timeout_seconds).select(
+        F.col("_sid").alias("session_id"), "_actor.src_ip", "_actor.user_agent",
+        utc_date(F.col("_start_ts")).alias("session_date"), F.col("_start_ts").alias("session_start_ts"),
+        F.col("_end_ts").alias("session_end_ts"), F.col("_sess_n").cast("bigint").alias("session_event_count"),
+        utc_date(F.timestamp_seconds(F.col("_b") * width)).alias("event_date"), F.col("_n").alias("requests"),
+    )
+
+
 def sessionize(
     events: DataFrame,
     settings: Settings = Settings(),

@@ -144,18 +144,20 @@ def repeat_offender_ips(scored: DataFrame, min_days: int = 2) -> DataFrame:
     return agg.where(F.col("days_flagged") >= min_days)
 
 
-def midnight_crossing_sessions(sessionized: DataFrame) -> DataFrame:
+def midnight_crossing_sessions(parts: DataFrame) -> DataFrame:
     """Sessions whose last event falls on a later UTC date than their start,
-    with the number of events after that midnight."""
-    # Session columns repeat on every event, so the filter keeps only the
-    # events of crossing sessions before the shuffle.
-    crossing = sessionized.where(utc_date(F.col("session_end_ts")) > F.col("session_date"))
+    with the number of events after that midnight.
+
+    parts holds sessions by time bucket.  Session columns repeat on every part, so
+    the filter keeps only those of crossing sessions before the shuffle.
+    """
+    crossing = parts.where(utc_date(F.col("session_end_ts")) > F.col("session_date"))
     agg = crossing.groupBy("session_id").agg(
         F.min("session_date").alias("session_date"),
         F.min("src_ip").alias("src_ip"),
         F.min("user_agent").alias("user_agent"),
         F.min("session_event_count").alias("session_event_count"),
-        F.count_if(F.col("event_date") > F.col("session_date")).alias("events_after_midnight"),
+        F.sum(F.when(F.col("event_date") > F.col("session_date"), F.col("requests")).otherwise(0)).alias("events_after_midnight"),
         F.min("session_start_ts").alias("session_start_ts"),
         F.min("session_end_ts").alias("session_end_ts"),
     )
