@@ -8,7 +8,7 @@ outputs are exactly-once.
 
 Sessions cannot be finalized by a watermark here: files arrive up to days
 late, and a late request can join, split or merge sessions and renumber an
-actor's later sessions.  So the stream keeps every parsed event in a store
+actor's later sessions.  So the stream keeps what sessions need of every event in a store
 partitioned by a hash bucket of the actor, and each batch sessionizes again the
 full history of the actors it touched.  Their sessions are written as that
 batch's version; an actor's current sessions are those of the last batch that
@@ -94,14 +94,14 @@ class LogStream:
     def _refresh_sessions(self, batch_id: int) -> None:
         spark = self.spark
         version = f"batch_id={batch_id}"
-        new = spark.read.schema(schemas.EVENTS).parquet(f"{self.path('events')}/{version}")
+        new = features.requests(spark.read.schema(schemas.EVENTS).parquet(f"{self.path('events')}/{version}"))
         new.withColumn("bucket", actor_bucket(self.buckets)).write.mode("overwrite").partitionBy(
             "bucket"
         ).parquet(f"{self.path('store')}/{version}", compression=COMPRESSION)
         touched = [r[0] for r in new.select(actor_bucket(self.buckets)).distinct().collect()]
         actor = sessions.actor_key()
         history = (
-            spark.read.schema(T.StructType([*schemas.EVENTS.fields, T.StructField("bucket", T.IntegerType())]))
+            spark.read.schema(T.StructType([*new.schema.fields, T.StructField("bucket", T.IntegerType())]))
             .parquet(self.path("store"))
             .where(F.col("bucket").isin(touched))
             .drop("bucket")
