@@ -9,6 +9,7 @@ import re
 import pytest
 
 from tracksift import jobs
+from tracksift.operators import sessions
 
 WHOLE_LOG_JOBS = (
     "parse_access_log", "quarantine_parse_errors", "sessionize_log", "session_features_log",
@@ -89,6 +90,23 @@ def test_scores_move_no_order_columns(spark, sf001):
     assert not any(column in plan for column in ("line_hash", "_hash", "line_no", "raw_path"))
 
 
+def test_features_move_requests_before_any_sort(spark, sf001):
+    from tracksift.operators.features import session_features
+    from tracksift.sources.storage import store
+
+    plan = plan_of(session_features(store(jobs.whole_log(spark, sf001).sessionized, "test-sessionized")))
+    first = lambda node: min(int(n) for n in re.findall(rf"\((\d+)\) {node}\n", plan))
+    assert first("Exchange") < first("SortAggregate") and "Expand" not in plan
+
+
+def test_bucket_rows_move_packed_session_ids(spark, sf001):
+    w = jobs.whole_log(spark, sf001)
+    schema = dict(sessions._stitched(
+        w.requests.selectExpr("struct(src_ip, user_agent) _actor", "unix_seconds(event_time) _t", "unix_seconds(event_time) div 600 _b"), ["_actor"], 1800
+    ).dtypes)
+    assert schema["_sid"] == "struct<raw:binary,text:string>"
+
+
 def test_midnight_crossings_join_no_events(spark, sf001):
     assert "Join" not in plan_of(jobs.midnight_crossing_sessions(spark, sf001))
 

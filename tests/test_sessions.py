@@ -102,6 +102,17 @@ def test_single_request_and_gap_scope(spark):
     assert in_session.mean_inter_request_gap == pytest.approx(1.0)
 
 
+def test_long_sessions_have_the_same_features_in_parts(spark, monkeypatch):
+    # Made-up visits: nine requests, among them repeated paths and one without a path, and a single one.
+    paths = ["/a", "/b", "/a", None, "/c", "/b", "/a", "/d", "/d"]
+    rows = [(f"2026-01-01 10:00:{i:02d}", "1.1.1.1", "UA", path, None, 404 if i % 2 else 200, i % 3 == 0) for i, path in enumerate(paths)]
+    sz = sessions.sessionize(events_df(spark, [*rows, ("2026-01-01 10:00:00", "2.2.2.2", None, "/a", None, 200, False)]))
+    whole = sorted(features.session_features(sz).collect())
+    monkeypatch.setattr(features, "TOGETHER", 2)
+    assert sorted(features.session_features(sz).collect()) == whole
+    assert {(r.src_ip, r.request_count, r.unique_paths) for r in whole} == {("1.1.1.1", 9, 4), ("2.2.2.2", 1, 1)}
+
+
 def test_rate_keeps_division_order(spark):
     seconds = [2 * i for i in range(22)] + [46]
     rows = [(f"2026-01-01 10:00:{s:02d}", "1.1.1.1", "UA", "/a", None, 200, False) for s in seconds]

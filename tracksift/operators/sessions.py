@@ -98,7 +98,7 @@ def _stitched(ev: DataFrame, keys: list[str], timeout: int) -> DataFrame:
     # Session-level values are computed once per bucket, not per event.
     return buckets.select(
         "*",
-        session_id(F.col("_actor.src_ip"), F.col("_actor.user_agent"), F.col("_seq")).alias("_sid"),
+        packed(session_id(F.col("_actor.src_ip"), F.col("_actor.user_agent"), F.col("_seq"))).alias("_sid"),
         F.timestamp_seconds(F.col("_sess_start")).alias("_start_ts"),
         F.timestamp_seconds(F.col("_sess_end")).alias("_end_ts"),
     )
@@ -114,7 +114,7 @@ def sessions_by_bucket(events: DataFrame, settings: Settings = Settings()) -> Da
     second = F.unix_seconds("event_time")
     ev = events.select(actor_key().alias("_actor"), second.alias("_t"), F.floor(second / F.lit(width)).alias("_b"))
     return _stitched(ev, ["_actor"], settings.session_timeout_seconds).select(
-        F.col("_sid").alias("session_id"), "_actor.src_ip", "_actor.user_agent",
+        unpacked(F.col("_sid")).alias("session_id"), "_actor.src_ip", "_actor.user_agent",
         utc_date(F.col("_start_ts")).alias("session_date"), F.col("_start_ts").alias("session_start_ts"),
         F.col("_end_ts").alias("session_end_ts"), F.col("_sess_n").cast("bigint").alias("session_event_count"),
         utc_date(F.timestamp_seconds(F.col("_b") * width)).alias("event_date"), F.col("_n").alias("requests"),
@@ -181,7 +181,7 @@ def sessionize(
         is_new.cast("int").alias("is_new_session"),
         F.col("_seq").alias("session_sequence"),
         (F.col("_offset") + F.col("_rn")).cast("int").alias("event_order_in_session"),
-        F.col("_sid").alias("session_id"),
+        unpacked(F.col("_sid")).alias("session_id"),
         utc_date(start_ts).alias("session_date"),
         F.col("_sess_n").cast("bigint").alias("session_event_count"),
         start_ts.alias("session_start_ts"),
