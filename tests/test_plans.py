@@ -99,6 +99,14 @@ def test_features_move_requests_before_any_sort(spark, sf001):
     assert first("Exchange") < first("SortAggregate") and "Expand" not in plan
 
 
+def test_run_metrics_count_equal_lines_by_short_hashes(spark, sf001):
+    from tracksift.plans.daily import run_metrics
+
+    runner = jobs._runner(spark, sf001, "test-metrics", [jobs.DEFAULT_DATE])
+    runner.parse([jobs.DEFAULT_DATE])
+    assert "unhex(line_hash" not in plan_of(run_metrics(spark, runner.layout, [jobs.DEFAULT_DATE]))
+
+
 def test_bucket_rows_move_packed_session_ids(spark, sf001):
     w = jobs.whole_log(spark, sf001)
     schema = dict(sessions._stitched(

@@ -389,7 +389,8 @@ def run_metrics(spark: SparkSession, layout: Layout, dates: list[str]) -> DataFr
             read(spark, layout, D.NORMALIZED_EVENTS, dates),
             "event_date",
             cnt.alias("normalized_rows"),
-            _dups("line_hash").alias("normalized_duplicate_rows"),
+            # Equal lines have equal times, so within a second 64 bits of a fingerprint tell lines apart.
+            (cnt - F.count_distinct(F.struct("event_time", F.xxhash64("line_hash")))).alias("normalized_duplicate_rows"),
             *[
                 F.count_if(F.col(c).isNull()).alias(f"normalized_null_{c}_rows")
                 for c in ("event_time", "src_ip", "method", "path")
