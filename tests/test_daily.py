@@ -133,6 +133,19 @@ def test_checks_fire_on_corrupted_metrics(spark):
     assert sum(c.severity == "error" for c in quality.run_checks()) == 24
 
 
+def test_an_unreadable_date_costs_the_others_no_second_run(spark, tables, monkeypatch):
+    layout = Layout(tempfile.mkdtemp(prefix="tracksift-damaged-"))
+    dates = ["2026-03-03", "2026-03-04", "2026-03-05"]
+    prepare_raw_partitions(spark, tables.access_lines, layout, dates)
+    # Made-up damage: text where the middle date's Parquet files should be.
+    spark.createDataFrame([("no Parquet",)], "value string").write.mode("overwrite").text(f"{layout.path(D.RAW_LOGS)}/dt={dates[1]}")
+    parsed, parse = [], DailyRunner.parse
+    monkeypatch.setattr(DailyRunner, "parse", lambda self, days: parsed.append(days) or parse(self, days))
+    outcomes = DailyRunner(spark, layout, tables.host_lookup, tables.bot_signatures).run_range(dates)
+    assert parsed == [dates[1:2], dates[::2]]
+    assert {d: o.completed for o in outcomes for d in o.dates} == dict(zip(dates, (True, False, True)))
+
+
 def test_failed_stage_stops_later_stages_and_writes_manifest(spark, tables):
     layout = Layout(tempfile.mkdtemp(prefix="tracksift-fail-"))
     prepare_raw_partitions(spark, tables.access_lines, layout)

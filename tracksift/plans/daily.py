@@ -309,12 +309,28 @@ class DailyRunner:
         self.audit(outcome)
         return outcome
 
+    def _readable(self, dates: list[str]) -> bool:
+        """Whether the files with the routed lines of `dates` can be opened; a count reads no line."""
+        try:
+            read(self.spark, self.layout, D.RAW_LOGS, dates).count()
+        except Exception:  # the run of these dates reports it
+            return False
+        return True
+
     def run_range(self, dates: list[str]) -> list[RunOutcome]:
         """Run all dates in one plan per stage; a date that fails doesn't stop the others.
 
-        A range that fails is run again as two halves, the earlier first, so
-        that only the dates at fault stay unpublished after few more runs.
+        Dates whose files can't be read run by themselves, before the others, which
+        may look back on them.  A range that fails for another reason is run again
+        as two halves, the earlier first, so that only the dates at fault stay
+        unpublished after few more runs.
         """
+        if len(dates) > 1 and not self._readable(dates):
+            damaged = [d for d in sorted(dates) if not self._readable([d])]
+            others = [d for d in sorted(dates) if d not in damaged]
+            if damaged and others:
+                outcomes = [self.run_range([d])[0] for d in damaged] + self.run_range(others)
+                return sorted(outcomes, key=lambda outcome: outcome.dates)
         outcome = self.run(dates)
         if outcome.completed:
             return [outcome]
